@@ -68,8 +68,9 @@ def keyed_upsert(
     the table unchanged.  Returns the table as read back from ``path``.
     """
     new_rows = new_rows.select(*sorted(new_rows.columns, key=lambda c: c == partition_by))
+    schema = new_rows.schema
     if _exists(spark, path):
-        current = spark.read.parquet(path).select(*new_rows.columns)
+        current = spark.read.schema(schema).parquet(path).select(*new_rows.columns)
         touched = new_rows.select(partition_by).distinct()
         # The touched-day list is one row per day, small by construction.
         current = current.join(F.broadcast(touched), partition_by, "left_semi")
@@ -78,8 +79,8 @@ def keyed_upsert(
         merged = latest_per_key(new_rows, key, order)
     staging = run_dir(spark, "upsert-staging")
     write_partitioned(merged, staging, partition_by)
-    write_partitioned(spark.read.parquet(staging), path, partition_by)
-    return spark.read.parquet(path)
+    write_partitioned(spark.read.schema(schema).parquet(staging), path, partition_by)
+    return spark.read.schema(schema).parquet(path)
 
 
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str | None = None) -> dict[str, DataFrame]:
