@@ -3,8 +3,8 @@
 ``json_meta`` is ``{"dimensions": [names], "metrics": [names]}`` and
 ``json_data`` is ``{"dimensions": [values], "metrics": [{"values": [values]}]}``.
 Names pair with values by position: dimensions first, then metrics.  Each
-string is parsed once into a VARIANT (``try_parse_json``), which both flags
-malformed JSON and lets the arrays be extracted without a second parse.
+string is parsed once with ``from_json`` and a fixed schema; the parser's
+corrupt-record column flags malformed JSON in the same pass.
 """
 
 from __future__ import annotations
@@ -17,40 +17,40 @@ from pyspark.sql import functions as F
 from stagecast import specs
 from stagecast.specs import Field
 
-_STRINGS = "array<string>"
+CORRUPT = "_corrupt"
+META_SCHEMA = f"dimensions ARRAY<STRING>, metrics ARRAY<STRING>, {CORRUPT} STRING"
+DATA_SCHEMA = f"dimensions ARRAY<STRING>, metrics ARRAY<STRUCT<values: ARRAY<STRING>>>, {CORRUPT} STRING"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def _strings(variant: Column, path: str) -> Column:
-    return F.try_variant_get(variant, path, _STRINGS)
+def parse_json(col: Column, schema: str) -> Column:
+    """Parse a JSON string with a fixed schema; malformed input sets ``_corrupt``."""
+    return F.from_json(col, schema, JSON_OPTIONS)
+
+
+def parsed_ok(col: Column, parsed: Column) -> Column:
+    """True when the string is present and is a JSON object."""
+    return col.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def _or_empty(arr: Column) -> Column:
-    return F.coalesce(arr, F.array().cast(_STRINGS))
+    return F.coalesce(arr, F.array().cast("array<string>"))
 
 
 def with_names_values(df: DataFrame, meta: str = "json_meta", data: str = "json_data") -> DataFrame:
-    """Add ``_parsed`` (both strings are JSON), ``_names`` and ``_values``.
+    """Add ``_parsed`` (both strings are JSON objects), ``_names`` and ``_values``.
 
     A header without the arrays (for example ``{}``) yields no names, which
     later shows up as a length mismatch.
     """
-    m = F.try_parse_json(F.col(meta))
-    d = F.try_parse_json(F.col(data))
+    m = parse_json(F.col(meta), META_SCHEMA)
+    d = parse_json(F.col(data), DATA_SCHEMA)
     return (
         df.withColumn("_m", m)
         .withColumn("_d", d)
-        .withColumn("_parsed", F.col("_m").isNotNull() & F.col("_d").isNotNull())
-        .withColumn(
-            "_names",
-            F.concat(_or_empty(_strings(F.col("_m"), "$.dimensions")), _or_empty(_strings(F.col("_m"), "$.metrics"))),
-        )
-        .withColumn(
-            "_values",
-            F.concat(
-                _or_empty(_strings(F.col("_d"), "$.dimensions")),
-                _or_empty(_strings(F.col("_d"), "$.metrics[0].values")),
-            ),
-        )
+        .withColumn("_parsed", parsed_ok(F.col(meta), F.col("_m")) & parsed_ok(F.col(data), F.col("_d")))
+        .withColumn("_names", F.concat(_or_empty(F.col("_m.dimensions")), _or_empty(F.col("_m.metrics"))))
+        .withColumn("_values", F.concat(_or_empty(F.col("_d.dimensions")), _or_empty(F.col("_d.metrics")[0]["values"])))
         .drop("_m", "_d")
     )
 
@@ -89,12 +89,13 @@ def zip_fields(df: DataFrame) -> DataFrame:
 def decode_fields(df: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """Locate wanted fields by name and type them; flag rows that cannot be decoded.
 
-    Output: ``keep`` columns, one column per wanted field, and ``reason``:
-    null for a good row, otherwise 'unparseable', 'duplicate_name',
-    'length_mismatch', 'missing_field' or 'not_a_number'.  Field columns of
-    bad rows are null.
+    ``df`` holds either the JSON pair or the ``_parsed``/``_names``/``_values``
+    columns of ``with_names_values``.  Output: ``keep`` columns, one column
+    per wanted field, and ``reason``: null for a good row, otherwise
+    'unparseable', 'duplicate_name', 'length_mismatch', 'missing_field' or
+    'not_a_number'.  Field columns of bad rows are null.
     """
-    paired = with_names_values(df)
+    paired = df if "_names" in df.columns else with_names_values(df)
     names, values = F.col("_names"), F.col("_values")
     raw = {f.column: value_of(names, values, f.report_name) for f in fields}
     missing = F.lit(False)

@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagecast import specs
-from stagecast.functions.report_json import decode_fields, with_names_values
+from stagecast.functions.report_json import (
+    DATA_SCHEMA,
+    META_SCHEMA,
+    decode_fields,
+    parse_json,
+    parsed_ok,
+    with_names_values,
+)
 from stagecast.sources.store import latest_per_key
 from stagecast.sources.tables import as_date, day_between
 
@@ -61,6 +68,20 @@ def current_rows(df: DataFrame, table: str, start=None, end=None, partition_by_s
     return latest_per_key(df, key)
 
 
+def current_paired_rows(df: DataFrame, table: str, start=None, end=None) -> DataFrame:
+    """Latest write per key of ``[start, end]``, with names and values already paired.
+
+    The JSON pair is parsed before the shuffle and replaced by the parsed
+    arrays, so each string is parsed exactly once and the aggregate shields
+    the parse from being repeated by later filters.
+    """
+    rows = with_names_values(df.where(day_between(start, end))).drop("json_meta", "json_data")
+    key = specs.LANDING_KEYS[table]
+    if "session_id" in key:
+        rows = by_session(rows)
+    return latest_per_key(rows, key)
+
+
 @dataclass(frozen=True)
 class TypedSpec:
     """How one JSON landing table becomes a typed table."""
@@ -98,7 +119,7 @@ TYPED_NAMES = {
 def decode_with_reason(landing: DataFrame, table: str, start=None, end=None, fields: Sequence | None = None) -> DataFrame:
     """Typed columns plus ``reason`` (null for good rows) for one landing table."""
     spec = TYPED_SPECS[table]
-    rows = current_rows(landing, table, start, end)
+    rows = current_paired_rows(landing, table, start, end)
     return decode_fields(rows, fields or spec.fields, spec.keep)
 
 
@@ -138,14 +159,14 @@ def product_features(products: DataFrame, as_of, days: int) -> DataFrame:
 
 def parse_envelope(df: DataFrame) -> DataFrame:
     """Header names and row values of every row, as stored; null where a string does not parse."""
-    m = F.try_parse_json(F.col("json_meta"))
-    d = F.try_parse_json(F.col("json_data"))
+    m = parse_json(F.col("json_meta"), META_SCHEMA)
+    d = parse_json(F.col("json_data"), DATA_SCHEMA)
     return df.select(
         *[c for c in df.columns if c not in ("json_meta", "json_data")],
-        F.try_variant_get(m, "$.dimensions", "array<string>").alias("meta_dimensions"),
-        F.try_variant_get(m, "$.metrics", "array<string>").alias("meta_metrics"),
-        F.try_variant_get(d, "$.dimensions", "array<string>").alias("data_dimensions"),
-        F.try_variant_get(d, "$.metrics[0].values", "array<string>").alias("data_metric_values"),
+        m["dimensions"].alias("meta_dimensions"),
+        m["metrics"].alias("meta_metrics"),
+        d["dimensions"].alias("data_dimensions"),
+        d["metrics"][0]["values"].alias("data_metric_values"),
     )
 
 
@@ -156,15 +177,13 @@ def json_schema_sample(df: DataFrame, column: str = "json_meta") -> DataFrame:
     headers are parsed, however large the table.
     """
     counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    v = F.try_parse_json(F.col(column))
-    dims = F.try_variant_get(v, "$.dimensions", "array<string>")
-    mets = F.try_variant_get(v, "$.metrics", "array<string>")
-    parses = v.isNotNull() & dims.isNotNull() & mets.isNotNull()
+    m = parse_json(F.col(column), META_SCHEMA)
+    parses = parsed_ok(F.col(column), m) & m["dimensions"].isNotNull() & m["metrics"].isNotNull()
     return counted.select(
         column,
         "rows",
         parses.alias("parses"),
-        F.when(parses, F.concat(dims, mets)).alias("names"),
+        F.when(parses, F.concat(m["dimensions"], m["metrics"])).alias("names"),
     )
 
 

@@ -393,7 +393,10 @@ def active_clients(users: DataFrame, as_of) -> DataFrame:
 
     day = users.where(F.col("day_of_data_capture") == F.lit(as_date(as_of)))
     rows = latest_per_key(day, specs.LANDING_KEYS["users"])
-    return rows.where(F.try_parse_json(F.col("json_data")).isNotNull()).select("client_id").distinct()
+    from stagecast.functions.report_json import DATA_SCHEMA, parse_json, parsed_ok
+
+    ok = parsed_ok(F.col("json_data"), parse_json(F.col("json_data"), DATA_SCHEMA))
+    return rows.where(ok).select("client_id").distinct()
 
 
 def score_sessions(rows: DataFrame, user_vectors: DataFrame, model: Model, last_only: bool = False) -> DataFrame:
