@@ -161,17 +161,19 @@ class ConformInputs:
 class Conformed:
     """Intermediate results of the conform step, built lazily and shared."""
 
-    def __init__(self, inputs: ConformInputs):
+    def __init__(self, inputs: ConformInputs, keep=None):
+        """``keep`` may checkpoint results that several later steps reuse."""
+        keep = keep or (lambda df, name: df)
         self.i = inputs
         as_of = inputs.as_of
         self.counts = session_count(inputs.session_index, as_of)
         self.index_rows = current_session_index(inputs.session_index, as_of)
         self.swi = sessions_with_index(inputs.session_features, self.index_rows)
-        self.hits = hits_with_products(inputs.hit_features, inputs.product_features)
+        self.hits = keep(hits_with_products(inputs.hit_features, inputs.product_features), "hits_with_products")
         self.stage_sets = session_stage_sets(inputs.stages, as_of)
-        self.complete_sessions = complete_sessions(self.swi, self.hits, self.stage_sets)
+        self.complete_sessions = keep(complete_sessions(self.swi, self.hits, self.stage_sets), "complete_sessions")
         self.uwsc = users_with_session_count(inputs.user_features, self.counts)
-        self.complete_clients = complete_clients(self.uwsc, self.complete_sessions)
+        self.complete_clients = keep(complete_clients(self.uwsc, self.complete_sessions), "complete_clients")
 
     def keep_complete_sessions(self) -> DataFrame:
         cols = ["client_id", "session_id", "session_index", "search_used", *specs.SESSION_METRICS]

@@ -71,14 +71,16 @@ def current_rows(df: DataFrame, table: str, start=None, end=None, partition_by_s
 def current_paired_rows(df: DataFrame, table: str, start=None, end=None) -> DataFrame:
     """Latest write per key of ``[start, end]``, with names and values already paired.
 
-    The JSON pair is parsed before the shuffle and replaced by the parsed
-    arrays, so each string is parsed exactly once and the aggregate shields
-    the parse from being repeated by later filters.
+    Rows are hash-partitioned by visitor (and session, for session tables)
+    first, so the JSON parse runs in parallel after the exchange whatever the
+    input file layout.  The parsed arrays replace the strings below the
+    latest-write aggregate, so each string is parsed exactly once and later
+    filters on the decode result cannot repeat the parse.
     """
-    rows = with_names_values(df.where(day_between(start, end))).drop("json_meta", "json_data")
     key = specs.LANDING_KEYS[table]
-    if "session_id" in key:
-        rows = by_session(rows)
+    rows = df.where(day_between(start, end))
+    rows = by_session(rows) if "session_id" in key else rows.repartition("client_id")
+    rows = with_names_values(rows).drop("json_meta", "json_data")
     return latest_per_key(rows, key)
 
 

@@ -143,10 +143,10 @@ def visitor_sequences(rows: DataFrame) -> DataFrame:
     return rows.groupBy("client_id").agg(F.array_sort(F.collect_list(session)).alias("_s"))
 
 
-def model_input(tables: ConsistentTables, rows: DataFrame | None = None) -> DataFrame:
+def model_input(tables: ConsistentTables, rows: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
     """One row per complete visitor: user vector and the four session-ordered sequences."""
     rows = rows if rows is not None else session_rows(tables)
-    users = user_vectors(users_with_cohorts(tables.users, tables.sessions))
+    users = users if users is not None else user_vectors(users_with_cohorts(tables.users, tables.sessions))
     seqs = visitor_sequences(rows).select(
         "client_id",
         F.transform("_s", lambda x: x["session_vec"]).alias("sessions_features"),

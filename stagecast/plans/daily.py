@@ -106,7 +106,7 @@ def daily_ingest(spark: SparkSession, base: str, day=None, out: str | None = Non
 
 def decode_typed_tables(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Decode the four JSON landing tables of the lookback; write typed tables and quarantine."""
-    run = FunnelRun(spark, base, as_of)
+    run = FunnelRun(spark, base, as_of, materialize=True)
     out = _output(spark, out, "typed")
     start, end = run.lookback
     summaries = []
@@ -142,7 +142,7 @@ def _summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 def conform_tables(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Build the four consistent tables and snapshot them for the feature step."""
-    run = FunnelRun(spark, base, as_of)
+    run = FunnelRun(spark, base, as_of, materialize=True)
     written = snapshot(spark, run.consistent.as_dict(), _output(spark, out, "consistent"))
     return _summary(written)
 
@@ -154,7 +154,7 @@ def stage_snapshot(spark: SparkSession, base: str, as_of=None, out: str | None =
 
 def build_model_input(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write one model-input row per complete visitor; return the written table."""
-    run = FunnelRun(spark, base, as_of)
+    run = FunnelRun(spark, base, as_of, materialize=True)
     path = f"{_output(spark, out, 'model-input')}/model_input"
     refresh(run.model_input(), path)
     return spark.read.parquet(path)
@@ -162,7 +162,7 @@ def build_model_input(spark: SparkSession, base: str, as_of=None, out: str | Non
 
 def daily_predictions(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Landing tables to predictions and the day's statistics in one job; returns the predictions."""
-    run = FunnelRun(spark, base, as_of)
+    run = FunnelRun(spark, base, as_of, materialize=True)
     out = _output(spark, out, "daily-predictions")
     preds_path = f"{out}/predictions_{run.as_of.isoformat()}"
     refresh(run.predictions(), preds_path)
@@ -195,7 +195,7 @@ def publish(spark: SparkSession, store: DataFrame, preds: DataFrame, stats: Data
 
 def score_and_publish(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Score active visitors, upsert predictions by client and write the day's statistics row."""
-    run = FunnelRun(spark, base, as_of)
+    run = FunnelRun(spark, base, as_of, materialize=True)
     out = _output(spark, out, "publish")
     preds_path = f"{out}/_scored_{run.as_of.isoformat()}"
     refresh(run.predictions(), preds_path)
@@ -257,7 +257,7 @@ def backfill(spark: SparkSession, base: str, today=None, days: int | None = None
     store = probe.tables["prediction_store"]
     for offset in range(days, 0, -1):
         as_of = today - dt.timedelta(days=offset)
-        run = FunnelRun(spark, base, as_of, settings=probe.settings)
+        run = FunnelRun(spark, base, as_of, settings=probe.settings, materialize=True)
         preds_path = f"{out}/_scored/{as_of.isoformat()}"
         refresh(run.predictions(), preds_path)
         preds = spark.read.parquet(preds_path)

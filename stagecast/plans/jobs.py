@@ -30,9 +30,15 @@ SCORES = list(specs.OUTPUT_STAGES)
 
 
 def _run(spark: SparkSession, base: str, as_of=None) -> FunnelRun:
+    """A lazy run: one plan per query."""
     return FunnelRun(spark, base, as_of)
 
 
+def _staged_run(spark: SparkSession, base: str, as_of=None) -> FunnelRun:
+    """A run that checkpoints reused intermediate results (for multi-branch queries)."""
+    return FunnelRun(spark, base, as_of, materialize=True)
+
+
 # ----------------------------------------------------------------------------- sources
 
 
@@ -298,7 +304,7 @@ def complete_clients(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_complete_clients(spark: SparkSession, base: str) -> DataFrame:
     """Row and visitor counts of each consistent table after the complete-visitor restriction."""
-    tables = _run(spark, base).consistent.as_dict()
+    tables = _staged_run(spark, base).consistent.as_dict()
     out = None
     for name, df in tables.items():
         summary = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("client_id").alias("clients")).select(
@@ -337,38 +343,38 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
-    c = _run(spark, base).consistent
+    c = _staged_run(spark, base).consistent
     return features.user_sessions(c.users, c.sessions)
 
 
 def device_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    c = _run(spark, base).consistent
+    c = _staged_run(spark, base).consistent
     return features.device_cohorts(features.user_sessions(c.users, c.sessions))
 
 
 def browser_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    c = _run(spark, base).consistent
+    c = _staged_run(spark, base).consistent
     return features.browser_cohorts(features.user_sessions(c.users, c.sessions))
 
 
 def users_with_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).users_with_cohorts
+    return _staged_run(spark, base).users_with_cohorts
 
 
 def user_vector(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).user_vectors
+    return _staged_run(spark, base).user_vectors
 
 
 def session_vector(spark: SparkSession, base: str) -> DataFrame:
-    return features.session_vectors(_run(spark, base).consistent.sessions)
+    return features.session_vectors(_staged_run(spark, base).consistent.sessions)
 
 
 def hit_sequences(spark: SparkSession, base: str) -> DataFrame:
-    return features.hit_sequences(_run(spark, base).consistent.hits)
+    return features.hit_sequences(_staged_run(spark, base).consistent.hits)
 
 
 def model_input(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).model_input()
+    return _staged_run(spark, base).model_input()
 
 
 def session_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -380,7 +386,7 @@ def hit_tensor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
-    rows = _run(spark, base).session_rows
+    rows = _staged_run(spark, base).session_rows
     seqs = features.visitor_sequences(rows)
     return seqs.select(
         "client_id",
@@ -406,16 +412,16 @@ def active_clients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    run = _run(spark, base)
+    run = _staged_run(spark, base)
     return scoring.session_embeddings(run.session_rows, run.model).select("client_id", "session_id", "embedding")
 
 
 def session_scores(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).session_scores()
+    return _staged_run(spark, base).session_scores()
 
 
 def predictions(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).predictions()
+    return _staged_run(spark, base).predictions()
 
 
 def prediction_stats(spark: SparkSession, base: str) -> DataFrame:

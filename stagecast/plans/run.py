@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecast.operators import conform, decode, features, scoring
+from stagecast.session import run_dir
 from stagecast.sources.config import RunSettings
 from stagecast.sources.tables import Tables, as_date
 
@@ -25,14 +26,50 @@ def newest_landed_day(users: DataFrame) -> dt.date:
 
 
 class FunnelRun:
-    """Landing tables of one folder, seen from one as-of day."""
-
-    def __init__(self, spark: SparkSession, base: str, as_of=None, settings: RunSettings | None = None):
+    """Landing tables of one folder, seen from one as-of day.
+
+    With ``materialize=True`` the results that several later steps reuse
+    (typed tables, complete sessions and visitors, the consistent tables and
+    the session rows) are checkpointed to ``spark.checkpoint.dir`` as soon as
+    they are first needed.  That keeps each later plan short (every landing
+    table is scanned once per run instead of once per branch) and cuts the
+    lineage, so a lost executor recomputes from the checkpoint rather than
+    from the landing tables.  Single-result queries leave it off and stay
+    one lazy plan.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        as_of=None,
+        settings: RunSettings | None = None,
+        materialize: bool = False,
+    ):
         self.spark = spark
         self.base = base
         self.tables = Tables(spark, base)
         self._as_of = as_of
         self._settings = settings
+        self.materialize = materialize
+        self._folder = None
+        self._steps = 0
+
+    def keep(self, df: DataFrame, name: str = "step") -> DataFrame:
+        """Write a reused intermediate result to the run folder and read it back, when materializing.
+
+        One computation and one write; the read-back plan starts at the
+        written files, and the files' real sizes let adaptive execution
+        broadcast the small ones.
+        """
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = run_dir(self.spark, "run")
+        self._steps += 1
+        path = f"{self._folder}/{self._steps:02d}-{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def settings(self) -> RunSettings:
@@ -78,18 +115,25 @@ class FunnelRun:
                 brands=self.tables["users_mobile_brand"],
                 stages=self.tables["session_stages"],
                 as_of=self.as_of,
-            )
+            ),
+            keep=self.keep,
         )
 
     @cached_property
     def consistent(self) -> conform.ConsistentTables:
-        return self.conformed.consistent()
+        c = self.conformed.consistent()
+        return conform.ConsistentTables(
+            self.keep(c.users, "users_clean"),
+            self.keep(c.sessions, "sessions_clean"),
+            self.keep(c.hits, "hits_clean"),
+            self.keep(c.stages, "stages_clean"),
+        )
 
     # features ---------------------------------------------------------------------
 
     @cached_property
     def session_rows(self) -> DataFrame:
-        return features.session_rows(self.consistent)
+        return self.keep(features.session_rows(self.consistent), "session_rows")
 
     @cached_property
     def users_with_cohorts(self) -> DataFrame:
@@ -97,10 +141,10 @@ class FunnelRun:
 
     @cached_property
     def user_vectors(self) -> DataFrame:
-        return features.user_vectors(self.users_with_cohorts)
+        return self.keep(features.user_vectors(self.users_with_cohorts), "user_vectors")
 
     def model_input(self) -> DataFrame:
-        return features.model_input(self.consistent, self.session_rows)
+        return features.model_input(self.consistent, self.session_rows, self.user_vectors)
 
     # scoring ----------------------------------------------------------------------
 
