@@ -19,8 +19,11 @@ def day_epoch_seconds(day: Column) -> Column:
 
 
 def session_key(token: Column, client_id: Column, day: Column) -> Column:
-    """``token.client_id.epoch_seconds_of_day``; a session crossing midnight gets two keys."""
-    return F.concat_ws(".", token, client_id, day_epoch_seconds(day).cast("string"))
+    """``token.client_id.epoch_seconds_of_day``; a session crossing midnight gets two keys.
+
+    A missing token gives a missing key rather than a shorter one.
+    """
+    return F.concat(token, F.lit("."), client_id, F.lit("."), day_epoch_seconds(day).cast("string"))
 
 
 def segment(client_id: Column) -> Column:

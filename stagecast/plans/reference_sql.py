@@ -372,6 +372,133 @@ SQL = {
 }
 
 
+PAGE_ROWS = """(
+  SELECT page_id, CAST(i - 1 AS INTEGER) AS row_pos, report_type, day_of_data_capture, segment, pulled_at,
+    dimension_names, metric_names,
+    json_extract_string(rows[i], '$.dimensions[*]') AS dimension_values,
+    json_extract_string(rows[i], '$.metrics[0].values[*]') AS metric_values,
+    json(rows[i]) AS row_json
+  FROM (
+    SELECT *, unnest(generate_series(1, len(rows))) AS i FROM (
+      SELECT page_id, pulled_at, report_type, day_of_data_capture, segment,
+        json_extract_string(body, '$.reports[0].columnHeader.dimensions[*]') AS dimension_names,
+        json_extract_string(body, '$.reports[0].columnHeader.metricHeader.metricHeaderEntries[*].name') AS metric_names,
+        json_extract(body, '$.reports[0].data.rows[*]') AS rows
+      FROM report_pages WHERE json_valid(body))))"""
+
+CLIENT = "CASE WHEN starts_with(dimension_values[1], 'GA') THEN dimension_values[1] ELSE 'UNKNOWN' END"
+SESSION = (
+    f"dimension_values[2] || '.' || {CLIENT} || '.' || "
+    "CAST((day_of_data_capture - DATE '1970-01-01') * 86400 AS VARCHAR)"
+)
+SESSION_REPORT_TYPES = "('sessions', 'sessions_shopping_stages', 'hits', 'product_info', 'session_index')"
+
+LANDED = f"""(
+  SELECT page_id, row_pos, report_type, pulled_at, {CLIENT} AS client_id, day_of_data_capture,
+    CASE WHEN report_type IN {SESSION_REPORT_TYPES} THEN {SESSION} END AS session_id,
+    CASE WHEN report_type = 'users_mobile_brand' THEN dimension_values[2]
+         WHEN report_type IN ('sessions_shopping_stages', 'hits', 'product_info', 'session_index')
+         THEN dimension_values[3] END AS detail,
+    CASE WHEN report_type = 'product_info' THEN dimension_values[4] END AS product_name,
+    json_object('dimensions', dimension_names, 'metrics', metric_names) AS json_meta,
+    row_json AS json_data
+  FROM {PAGE_ROWS})"""
+
+
+def _named(values: str, names: str, name: str) -> str:
+    return f"{values}[coalesce(list_position({names}, '{name}'), 0)]"
+
+
+def _num(expr: str) -> str:
+    return f"CASE WHEN coalesce(regexp_matches({expr}, '{NUMBER}'), FALSE) THEN CAST({expr} AS DOUBLE) END"
+
+
+def _report(report_type: str, key: str, extra: str = "") -> str:
+    return f"""(
+  SELECT *, {CLIENT} AS client_id, {SESSION} AS session_id {extra} FROM {PAGE_ROWS}
+  WHERE report_type = '{report_type}'
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY pulled_at DESC, page_id DESC, row_pos DESC) = 1)"""
+
+
+def _metric(name: str) -> str:
+    return _num(_named("metric_values", "metric_names", name))
+
+
+LATEST_LANDED = f"""(
+  SELECT * FROM {LANDED}
+  QUALIFY row_number() OVER (
+    PARTITION BY report_type, client_id, day_of_data_capture,
+                 CASE WHEN report_type <> 'users' THEN session_id END,
+                 CASE WHEN report_type = 'product_info' THEN product_name
+                      WHEN report_type <> 'users' THEN detail END
+    ORDER BY pulled_at DESC, row_pos DESC, page_id DESC) = 1)"""
+
+LANDING_OUTPUT = f"""
+  SELECT report_type, client_id, day_of_data_capture, session_id,
+    CASE WHEN report_type = 'product_info' THEN product_name ELSE detail END AS detail,
+    CASE WHEN report_type IN ('hits', 'product_info') THEN detail END AS date_hour_minute,
+    json_meta, json_data
+  FROM {LATEST_LANDED}"""
+
+SQL.update({
+    "report_pages": f"""
+        SELECT page_id, row_pos, report_type, day_of_data_capture, segment, pulled_at, dimension_names,
+          metric_names, dimension_values, metric_values FROM {PAGE_ROWS}""",
+    "landing_records": f"""
+        SELECT page_id, row_pos, report_type, client_id, day_of_data_capture, session_id, detail, product_name,
+          json_meta, json_data FROM {LANDED}""",
+    "normalize_client_id": f"""
+        SELECT page_id, row_pos, dimension_values[1] AS raw_client_id, {CLIENT} AS client_id FROM {PAGE_ROWS}""",
+    "session_key": f"""
+        SELECT page_id, row_pos, {SESSION} AS session_id FROM {PAGE_ROWS}
+        WHERE report_type IN {SESSION_REPORT_TYPES}""",
+    "report_users": f"""
+        SELECT client_id, day_of_data_capture,
+          {_named("dimension_values", "dimension_names", "ga:deviceCategory")} AS device_category,
+          {_named("dimension_values", "dimension_names", "ga:browser")} AS browser,
+          {_named("dimension_values", "dimension_names", "ga:city")} AS city,
+          {_named("dimension_values", "dimension_names", "ga:country")} AS country,
+          {_metric("ga:revenuePerUser")} AS revenue_per_user,
+          {_metric("ga:transactionsPerUser")} AS transactions_per_user,
+          CAST(trunc({_metric("ga:sessions")}) AS BIGINT) AS sessions
+        FROM {_report("users", "client_id, day_of_data_capture")}""",
+    "report_mobile_brand": f"""
+        SELECT client_id, day_of_data_capture, dimension_values[2] AS mobile_device_branding
+        FROM {_report("users_mobile_brand", "client_id, day_of_data_capture")}""",
+    "report_sessions": f"""
+        SELECT client_id, day_of_data_capture, session_id, dimension_values[3] AS search_used,
+          {_num("dimension_values[4]")} AS days_since_last_session,
+          {", ".join(f"{_metric(f.report_name)} AS {f.column}" for f in specs.SESSION_FIELDS
+                     if f.numeric and f.column != "days_since_last_session")}
+        FROM {_report("sessions", "client_id, day_of_data_capture, session_id")}""",
+    "report_hits": f"""
+        SELECT client_id, day_of_data_capture, session_id, dimension_values[3] AS date_hour_minute,
+          {_metric("ga:timeOnPage")} AS time_on_page, {_metric("ga:pageviews")} AS pageviews
+        FROM {_report("hits", "client_id, day_of_data_capture, session_id, dimension_values[3]")}""",
+    "report_products": f"""
+        SELECT client_id, day_of_data_capture, session_id, dimension_values[4] AS product_name,
+          dimension_values[3] AS date_hour_minute,
+          {", ".join(f"{_metric(f.report_name)} AS {f.column}" for f in specs.PRODUCT_FIELDS)}
+        FROM {_report("product_info", "client_id, day_of_data_capture, session_id, dimension_values[4]")}""",
+    "report_session_index": f"""
+        SELECT client_id, day_of_data_capture, session_id,
+          CASE WHEN regexp_matches(dimension_values[3], '^[+-]?[0-9]+$')
+               THEN TRY_CAST(dimension_values[3] AS INTEGER) END AS session_index
+        FROM {_report("session_index", "client_id, day_of_data_capture, session_id")}""",
+    "daily_ingest": f"""
+        SELECT * FROM ({LANDING_OUTPUT}) WHERE day_of_data_capture = (
+          SELECT min(day_of_data_capture) FROM report_pages
+          WHERE day_of_data_capture > (SELECT max(day_of_data_capture) FROM users))""",
+    "incremental_ingest": LANDING_OUTPUT,
+})
+SQL["report_stages"] = f"""
+    SELECT client_id, day_of_data_capture, session_id, dimension_values[3] AS shopping_stage FROM (
+      SELECT *, {CLIENT} AS client_id, {SESSION} AS session_id FROM {PAGE_ROWS}
+      WHERE report_type = 'sessions_shopping_stages' AND dimension_values[3] IN {FIVE_STAGES}
+      QUALIFY row_number() OVER (PARTITION BY client_id, day_of_data_capture, session_id, dimension_values[3]
+                                 ORDER BY pulled_at DESC, page_id DESC, row_pos DESC) = 1)"""
+
+
 def feature_bounds_sql() -> str:
     start = f"{AS_OF} + 1 - {LOOKBACK_DAYS} - {TRAINING_DAYS}"
     end = f"{AS_OF} - {LOOKBACK_DAYS}"

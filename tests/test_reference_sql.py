@@ -8,11 +8,12 @@ import pytest
 
 from stagecast.plans import daily, jobs
 from stagecast.plans.reference_sql import all_sql
-from stagecast.streaming import lookups
+from stagecast.streaming import ingest, lookups
 from stagecast.testing import diff, row_multiset
 from conftest import data_dir
 
-JOBS = {name: getattr(jobs, name, None) or getattr(daily, name, None) or getattr(lookups, name) for name in all_sql()}
+MODULES = (jobs, daily, ingest, lookups)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in all_sql()}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
