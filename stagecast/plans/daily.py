@@ -246,21 +246,39 @@ def table_refresh(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def backfill(spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None) -> DataFrame:
     """Score each day of the prediction window in date order, as day-by-day runs would.
 
-    Each day is one distributed run over its own lookback; predictions are
-    upserted by client after each day and every day gets its statistics
-    row.  Returns the statistics of all days.
+    Decoding does not depend on the as-of day, only the lookback filter
+    does, so the four typed tables are decoded once for the whole range and
+    written to the run folder.  Each day then conforms, builds features and
+    scores from its own slice; predictions are upserted by client after each
+    day and every day gets its statistics row.  Returns the statistics of
+    all days.
     """
     probe = FunnelRun(spark, base)
+    settings = probe.settings
     today = as_date(today) if today else probe.as_of + dt.timedelta(days=1)
-    days = days or probe.settings.prediction_days
+    days = days or settings.prediction_days
     out = _output(spark, out, "backfill")
+    first = today - dt.timedelta(days=days)
+    start = first - dt.timedelta(days=settings.prediction_days)
+    end = today - dt.timedelta(days=1)
+    typed = {}
+    for table, name in decode.TYPED_NAMES.items():
+        if table == "product_info":
+            df = decode.typed_table(probe.tables[table], table, start, end).select(
+                "client_id", "day_of_data_capture", "session_id", "date_hour_minute", "product_name",
+                *specs.PRODUCT_METRICS,
+            )
+        else:
+            df = decode.typed_table(probe.tables[table], table, start, end)
+        df.write.mode("overwrite").parquet(f"{out}/_typed/{name}")
+        typed[name] = spark.read.parquet(f"{out}/_typed/{name}")
     store = probe.tables["prediction_store"]
     for offset in range(days, 0, -1):
         as_of = today - dt.timedelta(days=offset)
-        run = FunnelRun(spark, base, as_of, settings=probe.settings, materialize=True)
+        run = FunnelRun(spark, base, as_of, settings=settings, materialize=True, typed=typed)
         preds_path = f"{out}/_scored/{as_of.isoformat()}"
         refresh(run.predictions(), preds_path)
         preds = spark.read.parquet(preds_path)
-        stats = scoring.day_stats(preds, as_of, probe.settings.stage_threshold)
+        stats = scoring.day_stats(preds, as_of, settings.stage_threshold)
         store = publish(spark, store, preds, stats, out)
     return spark.read.parquet(f"{out}/prediction_stats").drop("day_of_data_capture", "written_at")

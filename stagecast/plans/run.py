@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stagecast.operators import conform, decode, features, scoring
 from stagecast.session import run_dir
 from stagecast.sources.config import RunSettings
-from stagecast.sources.tables import Tables, as_date
+from stagecast.sources.tables import Tables, as_date, day_between
 
 
 def newest_landed_day(users: DataFrame) -> dt.date:
@@ -45,6 +45,7 @@ class FunnelRun:
         as_of=None,
         settings: RunSettings | None = None,
         materialize: bool = False,
+        typed: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.base = base
@@ -52,6 +53,7 @@ class FunnelRun:
         self._as_of = as_of
         self._settings = settings
         self.materialize = materialize
+        self._typed = typed
         self._folder = None
         self._steps = 0
 
@@ -85,21 +87,29 @@ class FunnelRun:
 
     # typed tables -----------------------------------------------------------------
 
+    def _typed_table(self, name: str, table: str) -> DataFrame:
+        """A typed table of the lookback: decoded here, or cut from tables decoded for a wider range."""
+        if self._typed is not None:
+            return self._typed[name].where(day_between(*self.lookback))
+        if table == "product_info":
+            return decode.product_features(self.tables[table], self.as_of, self.settings.prediction_days)
+        return decode.typed_table(self.tables[table], table, *self.lookback)
+
     @cached_property
     def user_features(self) -> DataFrame:
-        return decode.typed_table(self.tables["users"], "users", *self.lookback)
+        return self._typed_table("user_features", "users")
 
     @cached_property
     def session_features(self) -> DataFrame:
-        return decode.typed_table(self.tables["sessions"], "sessions", *self.lookback)
+        return self._typed_table("session_features", "sessions")
 
     @cached_property
     def hit_features(self) -> DataFrame:
-        return decode.typed_table(self.tables["hits"], "hits", *self.lookback)
+        return self._typed_table("hit_features", "hits")
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return decode.product_features(self.tables["product_info"], self.as_of, self.settings.prediction_days)
+        return self._typed_table("product_features", "product_info")
 
     # conform ----------------------------------------------------------------------
 

@@ -1,11 +1,14 @@
 """Landing report pages: batch ingest, replays and the streaming ingest agree."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from stagecast.operators import scoring
 from stagecast.plans import daily
+from stagecast.plans.run import FunnelRun
 from stagecast.sources import report_pages as pages
 from stagecast.sources.store import keyed_upsert
 from stagecast.streaming import ingest
@@ -69,3 +72,14 @@ def test_typed_reports_keep_one_row_per_key(spark, report):
            "report_sessions": ["client_id", "day_of_data_capture", "session_id"],
            "report_products": ["client_id", "day_of_data_capture", "session_id", "product_name"]}[report]
     assert df.count() == df.select(*key).distinct().count() > 0
+
+
+def test_backfill_equals_day_by_day_runs(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    stats = {r["prediction_date"]: r for r in daily.backfill(spark, base, days=2, out=scratch_dir).collect()}
+    today = FunnelRun(spark, base).as_of
+    for offset in (0, 1):
+        day = today - dt.timedelta(days=offset)
+        preds = FunnelRun(spark, base, day).predictions()
+        expected = scoring.day_stats(preds, day).collect()[0]
+        assert stats[day].asDict() == expected.asDict()
