@@ -363,7 +363,7 @@ SQL = {
           sum(CAST({_value("ga:productAddsToCart")} AS DOUBLE)) AS adds_to_cart,
           sum(CAST({_value("ga:productDetailViews")} AS DOUBLE)) AS detail_views
         FROM {_paired(_latest("product_info", f"day_of_data_capture BETWEEN {AS_OF} - 29 AND {AS_OF}"))}
-        WHERE ok AND len(json_extract_string(json_data, '$.dimensions[*]')) = 4
+        WHERE json_valid(json_data) AND len(json_extract_string(json_data, '$.dimensions[*]')) = 4
           AND len(json_extract_string(json_data, '$.metrics[0].values[*]')) = 7
           AND list_bool_and(list_transform(json_extract_string(json_data, '$.metrics[0].values[*]'),
                                            lambda v: coalesce(regexp_matches(v, '{NUMBER}'), FALSE)))
@@ -499,6 +499,49 @@ SQL["report_stages"] = f"""
                                  ORDER BY pulled_at DESC, page_id DESC, row_pos DESC) = 1)"""
 
 
+def _bad_rows(table: str, fields) -> str:
+    """Latest rows of the lookback with their decode status."""
+    missing = " OR ".join(f"coalesce(list_position(names, '{f.report_name}'), 0) = 0" for f in fields)
+    bad_number = " OR ".join(
+        f"NOT coalesce(regexp_matches({_value(f.report_name)}, '{NUMBER}'), FALSE)" for f in fields if f.numeric
+    )
+    return f"""(
+  SELECT pair_reason IS NOT NULL OR ({missing}) OR ({bad_number}) AS bad
+  FROM {_paired(_latest(table, IN_LOOKBACK))})"""
+
+
+SERVED = f"""(
+  SELECT request_id, tstamp,
+    coalesce(client_id, CASE WHEN len(string_split(ga_cookie, '.')) >= 3
+      THEN 'GA' || string_split(ga_cookie, '.')[-2] || '.' || string_split(ga_cookie, '.')[-1] END) AS client_id
+  FROM requests WHERE NOT coalesce(opted_out, FALSE))"""
+
+SQL.update({
+    "zip_fields": f"""
+        SELECT client_id, day_of_data_capture, session_id,
+          CASE WHEN pair_reason IS NULL THEN map_from_entries(
+            list_transform(list_zip(names, vals), lambda x: {{'k': x[1], 'v': x[2]}})) END AS fields,
+          pair_reason AS reason
+        FROM {_paired(_latest("sessions"))}""",
+    "decode_typed_tables": " UNION ALL ".join(
+        f"SELECT '{t}' AS source_table, count_if(NOT bad) AS typed_rows, count_if(bad) AS bad_rows "
+        f"FROM {_bad_rows(t, fields)}"
+        for t, fields in (("users", specs.USER_FIELDS), ("sessions", specs.SESSION_FIELDS),
+                          ("hits", specs.HIT_FIELDS), ("product_info", specs.PRODUCT_FIELDS))
+    ),
+    "serve_lookups": f"""
+        SELECT r.request_id, r.client_id,
+          CAST(CASE WHEN {VALID_ID.replace("client_id", "r.client_id")} AND p.client_id IS NOT NULL THEN 1 ELSE 0 END
+               AS INTEGER) AS status,
+          CASE WHEN NOT {VALID_ID.replace("client_id", "r.client_id")} THEN '{specs.INVALID_ID_MESSAGE}'
+               WHEN p.client_id IS NULL THEN '{specs.NO_PREDICTION_MESSAGE}' END AS message,
+          CASE WHEN {VALID_ID.replace("client_id", "r.client_id")} THEN p.prediction_date END AS prediction_date,
+          {", ".join(f"CASE WHEN {VALID_ID.replace('client_id', 'r.client_id')} THEN round(p.{s}, 4) END AS {s}"
+                     for s in specs.OUTPUT_STAGES)}
+        FROM {SERVED} r LEFT JOIN prediction_store p ON r.client_id = p.client_id""",
+})
+
+
 def feature_bounds_sql() -> str:
     start = f"{AS_OF} + 1 - {LOOKBACK_DAYS} - {TRAINING_DAYS}"
     end = f"{AS_OF} - {LOOKBACK_DAYS}"
