@@ -180,6 +180,21 @@ def product_features(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).product_features
 
 
+def decode_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Bad rows of the four JSON landing tables over the lookback: table, key and reason.
+
+    The rows the typed tables leave out, so a feed problem (a lost header, a
+    renamed metric, a non-numeric value) shows up with its keys instead of
+    only as a count.
+    """
+    run = _run(spark, base)
+    out = None
+    for table in decode.TYPED_NAMES:
+        bad = decode.quarantine_rows(decode.decode_with_reason(run.tables[table], table, *run.lookback), table)
+        out = bad if out is None else out.unionByName(bad)
+    return out
+
+
 def segment_filter(spark: SparkSession, base: str) -> DataFrame:
     rows = decode.current_rows(Tables(spark, base)["sessions"], "sessions")
     kept = rows.where(ids.in_fetched_segment(F.col("client_id")))

@@ -67,3 +67,15 @@ def test_latest_write_plan_partially_aggregates(spark):
     df = spark.createDataFrame([("a", 1, "x")], "k STRING, ingest_seq BIGINT, v STRING")
     plan = latest_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
+
+
+def test_quarantine_lists_exactly_the_bad_rows(spark):
+    from stagecast.plans import daily, jobs
+    from conftest import data_dir
+
+    base = data_dir("odd")
+    listed = {r["source_table"]: r["n"] for r in
+              jobs.decode_quarantine(spark, base).groupBy("source_table").count().withColumnRenamed("count", "n").collect()}
+    counts = {r["source_table"]: r["bad_rows"] for r in daily.decode_typed_tables(spark, base).collect()}
+    assert {t: listed.get(t, 0) for t in counts} == counts
+    assert sum(counts.values()) > 0
