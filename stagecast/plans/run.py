@@ -29,9 +29,9 @@ class FunnelRun:
     """Landing tables of one folder, seen from one as-of day.
 
     With ``materialize=True`` the results that several later steps reuse
-    (typed tables, complete sessions and visitors, the consistent tables and
-    the session rows) are checkpointed to ``spark.checkpoint.dir`` as soon as
-    they are first needed.  That keeps each later plan short (every landing
+    (hits with products, complete sessions and visitors, the consistent users
+    and sessions) are written to a run folder under ``spark.checkpoint.dir``
+    as soon as they are first needed.  That keeps each later plan short (every landing
     table is scanned once per run instead of once per branch) and cuts the
     lineage, so a lost executor recomputes from the checkpoint rather than
     from the landing tables.  Single-result queries leave it off and stay
@@ -132,18 +132,17 @@ class FunnelRun:
     @cached_property
     def consistent(self) -> conform.ConsistentTables:
         c = self.conformed.consistent()
+        # Users and sessions feed the cohorts, the vectors and the sequences; hits and stages are
+        # read once, from the already written complete-session and complete-visitor sets.
         return conform.ConsistentTables(
-            self.keep(c.users, "users_clean"),
-            self.keep(c.sessions, "sessions_clean"),
-            self.keep(c.hits, "hits_clean"),
-            self.keep(c.stages, "stages_clean"),
+            self.keep(c.users, "users_clean"), self.keep(c.sessions, "sessions_clean"), c.hits, c.stages
         )
 
     # features ---------------------------------------------------------------------
 
     @cached_property
     def session_rows(self) -> DataFrame:
-        return self.keep(features.session_rows(self.consistent), "session_rows")
+        return features.session_rows(self.consistent)
 
     @cached_property
     def users_with_cohorts(self) -> DataFrame:
@@ -151,7 +150,7 @@ class FunnelRun:
 
     @cached_property
     def user_vectors(self) -> DataFrame:
-        return self.keep(features.user_vectors(self.users_with_cohorts), "user_vectors")
+        return features.user_vectors(self.users_with_cohorts)
 
     def model_input(self) -> DataFrame:
         return features.model_input(self.consistent, self.session_rows, self.user_vectors)
