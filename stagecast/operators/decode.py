@@ -187,8 +187,3 @@ def json_schema_sample(df: DataFrame, column: str = "json_meta") -> DataFrame:
         parses.alias("parses"),
         F.when(parses, F.concat(m["dimensions"], m["metrics"])).alias("names"),
     )
-
-
-def pairable_rows(df: DataFrame) -> DataFrame:
-    """Rows with their parsed names and values attached (see report_json)."""
-    return with_names_values(df)

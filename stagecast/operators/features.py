@@ -17,9 +17,6 @@ from stagecast.functions.scaling import hit_vector, session_vector, user_vector
 from stagecast.functions.stages import stage_one_hot
 from stagecast.operators.conform import ConsistentTables
 
-HIT_COLUMNS = tuple(name for name, _, _ in specs.HIT_BOUNDS)
-
-
 def ordered(key: Column | str, value: Column | str) -> Column:
     """Values of a group sorted by ``key`` (ties broken by the value itself).
 

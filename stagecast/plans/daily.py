@@ -220,7 +220,15 @@ def serve_lookups(spark: SparkSession, base: str, out: str | None = None) -> Dat
     t = Tables(spark, base)
     out = _output(spark, out, "lookups")
     answered, log = serve_requests(t["requests"], t["prediction_store"])
-    log.withColumn("day", F.to_date("tstamp")).write.mode("append").partitionBy("day").parquet(f"{out}/access_log")
+    # Keyed by client and request time (and request id), so answering the same batch again
+    # leaves the log unchanged.
+    keyed_upsert(
+        spark,
+        log.withColumn("day_of_data_capture", F.to_date("tstamp")),
+        f"{out}/access_log",
+        ["client_id", "tstamp", "request_id"],
+        order="request_id",
+    )
     answered.write.mode("overwrite").parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")
 

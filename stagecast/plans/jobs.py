@@ -23,7 +23,6 @@ from stagecast.plans.run import FunnelRun
 from stagecast.sources import report_pages as pages
 from stagecast.sources.config import config_values
 from stagecast.sources.store import keyed_upsert as upsert_table
-from stagecast.sources.store import latest_per_key
 from stagecast.sources.tables import Tables, table_scan as scan_table
 
 SCORES = list(specs.OUTPUT_STAGES)
@@ -57,12 +56,14 @@ def landing_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_client_id(spark: SparkSession, base: str) -> DataFrame:
+    """Raw and normalised client id of every report row: ids without the 'GA' prefix become 'UNKNOWN'."""
     recs = pages.flatten_pages(Tables(spark, base)["report_pages"])
     raw = F.get(F.col("dimension_values"), 0)
     return recs.select("page_id", "row_pos", raw.alias("raw_client_id"), ids.normalize_client_id(raw).alias("client_id"))
 
 
 def session_key(spark: SparkSession, base: str) -> DataFrame:
+    """Session key of every session-report row: token, normalised client id and the day's UTC epoch seconds."""
     recs = pages.flatten_pages(Tables(spark, base)["report_pages"]).where(
         F.col("report_type").isin(*specs.SESSION_REPORTS)
     )
@@ -78,30 +79,37 @@ def _records(spark, base) -> DataFrame:
 
 
 def report_users(spark: SparkSession, base: str) -> DataFrame:
+    """Users report per visitor and day (latest pull wins): device, browser, place and three metrics."""
     return pages.report_users(_records(spark, base))
 
 
 def report_mobile_brand(spark: SparkSession, base: str) -> DataFrame:
+    """Mobile brand report per visitor and day (latest pull wins)."""
     return pages.report_mobile_brand(_records(spark, base))
 
 
 def report_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions report per session (latest pull wins): search use, recency and nine metrics by name."""
     return pages.report_sessions(_records(spark, base))
 
 
 def report_stages(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel-stage report rows of the five model stages, one per session and stage (latest pull wins)."""
     return pages.report_stages(_records(spark, base))
 
 
 def report_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Hits report per session minute (latest pull wins): time on page and pageviews by name."""
     return pages.report_hits(_records(spark, base))
 
 
 def report_products(spark: SparkSession, base: str) -> DataFrame:
+    """Product report per session and product name (latest pull wins, minute not in the key)."""
     return pages.report_products(_records(spark, base))
 
 
 def report_session_index(spark: SparkSession, base: str) -> DataFrame:
+    """Session-count report per session (latest pull wins): the visitor's running session index."""
     return pages.report_session_index(_records(spark, base))
 
 
@@ -123,16 +131,19 @@ def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def config_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every setting with its value also read as an integer (null when it is not one)."""
     return config_values(Tables(spark, base)["config"])
 
 
 def lookback_filter(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Hits log over the lookback ending at the as-of day, latest write per key, JSON kept."""
     run = _run(spark, base, as_of)
     rows = decode.current_rows(run.tables["hits"], "hits", *run.lookback)
     return rows.select("client_id", "day_of_data_capture", "session_id", "date_hour_minute", "json_meta", "json_data")
 
 
 def window_split(spark: SparkSession, base: str, today=None) -> DataFrame:
+    """Each capture day labelled prediction, training or neither, with its distinct session count."""
     run = _run(spark, base)
     today = today or run.as_of + dt.timedelta(days=1)
     s = run.settings
@@ -146,37 +157,45 @@ def window_split(spark: SparkSession, base: str, today=None) -> DataFrame:
 
 
 def json_schema_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct session-report headers with row counts and declared names, to check a feed before decoding."""
     return decode.json_schema_sample(Tables(spark, base)["sessions"])
 
 
 def parse_envelope(spark: SparkSession, base: str) -> DataFrame:
+    """Header names and row values of every hits row, as stored; null where a string does not parse."""
     return decode.parse_envelope(Tables(spark, base)["hits"])
 
 
 def zip_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Session rows (latest write, all days) as a name-to-value map, or the reason they cannot be paired."""
     rows = decode.current_rows(Tables(spark, base)["sessions"], "sessions")
     return zip_field_map(rows).select("client_id", "day_of_data_capture", "session_id", "fields", "reason")
 
 
 def cast_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Session duration and revenue as doubles over the lookback; rows that cannot be decoded are left out."""
     run = _run(spark, base)
     wanted = [f for f in specs.SESSION_FIELDS if f.column in ("session_duration", "transaction_revenue")]
     return decode.typed_table(run.tables["sessions"], "sessions", *run.lookback, fields=wanted)
 
 
 def user_features(spark: SparkSession, base: str) -> DataFrame:
+    """Typed per-visitor-day features over the lookback: device, browser, revenue and transactions per user."""
     return _run(spark, base).user_features
 
 
 def session_features(spark: SparkSession, base: str) -> DataFrame:
+    """Typed per-session features over the lookback: search use, recency and nine session metrics."""
     return _run(spark, base).session_features
 
 
 def hit_features(spark: SparkSession, base: str) -> DataFrame:
+    """Typed time on page per session minute over the lookback."""
     return _run(spark, base).hit_features
 
 
 def product_features(spark: SparkSession, base: str) -> DataFrame:
+    """Typed per-product cart, checkout and revenue metrics over the lookback, keyed without the minute."""
     return _run(spark, base).product_features
 
 
@@ -196,12 +215,14 @@ def decode_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Current session rows of the fetched segments GA1 to GA9, with their segment."""
     rows = decode.current_rows(Tables(spark, base)["sessions"], "sessions")
     kept = rows.where(ids.in_fetched_segment(F.col("client_id")))
     return kept.select("client_id", "day_of_data_capture", "session_id", ids.segment(F.col("client_id")).alias("segment"))
 
 
 def stage_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Stage rows of the five funnel stages, repeated rows collapsed."""
     rows = Tables(spark, base)["session_stages"].where(stages.is_funnel_stage(F.col("shopping_stage")))
     return rows.select("client_id", "day_of_data_capture", "session_id", "shopping_stage").distinct()
 
@@ -210,20 +231,24 @@ def stage_filter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_count(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's session count: the highest running index up to the as-of day."""
     run = _run(spark, base)
     return conform.session_count(run.tables["session_index"], run.as_of)
 
 
 def user_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per visitor over the lookback: newest device and browser, summed revenue and transactions."""
     return conform.user_rollup(_run(spark, base).user_features)
 
 
 def brand_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One device brand per visitor: that of its newest day up to the as-of day."""
     run = _run(spark, base)
     return conform.brand_rollup(run.tables["users_mobile_brand"], run.as_of)
 
 
 def users_with_brand(spark: SparkSession, base: str) -> DataFrame:
+    """Rolled-up visitors with their brand, '(not set)' when none is known."""
     run = _run(spark, base)
     return conform.users_with_brand(
         conform.user_rollup(run.user_features), conform.brand_rollup(run.tables["users_mobile_brand"], run.as_of)
@@ -231,23 +256,27 @@ def users_with_brand(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_stage_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted funnel stages reached per session and their canonical label."""
     run = _run(spark, base)
     return conform.session_stage_sets(run.tables["session_stages"], run.as_of)
 
 
 def canonical_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Canonical funnel label per session."""
     return session_stage_sets(spark, base).select(
         "client_id", "session_id", F.col("stage_label").alias("shopping_stage")
     )
 
 
 def stage_one_hot(spark: SparkSession, base: str) -> DataFrame:
+    """Six-slot one-hot of each session's canonical label, in the model's input order."""
     return canonical_stage(spark, base).select(
         "client_id", "session_id", stages.stage_one_hot(F.col("shopping_stage")).alias("one_hot")
     )
 
 
 def sessions_with_index(spark: SparkSession, base: str) -> DataFrame:
+    """Typed sessions with their running index, matched on client and session."""
     swi = _run(spark, base).conformed.swi
     return swi.select(
         "client_id", "day_of_data_capture", "session_id", "session_index", "session_duration", "unique_page_views",
@@ -256,12 +285,14 @@ def sessions_with_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def visitor_one_hot(spark: SparkSession, base: str) -> DataFrame:
+    """New and returning flags per indexed session."""
     swi = _run(spark, base).conformed.swi
     new, returning = scaling.visitor_flags(F.col("session_index"))
     return swi.select("client_id", "day_of_data_capture", "session_id", new.alias("is_new"), returning.alias("is_returning"))
 
 
 def search_one_hot(spark: SparkSession, base: str) -> DataFrame:
+    """With-search and without-search flags per typed session."""
     sf = _run(spark, base).session_features
     with_s, without_s = scaling.search_flags(F.col("search_used"))
     return sf.select(
@@ -270,29 +301,35 @@ def search_one_hot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def device_one_hot(spark: SparkSession, base: str) -> DataFrame:
+    """Mobile, desktop and tablet flags per rolled-up visitor."""
     rolled = conform.user_rollup(_run(spark, base).user_features)
     mobile, desktop, tablet = scaling.device_flags(F.col("device_category"))
     return rolled.select("client_id", mobile.alias("is_mobile"), desktop.alias("is_desktop"), tablet.alias("is_tablet"))
 
 
 def hits_with_products(spark: SparkSession, base: str) -> DataFrame:
+    """Hits with the metrics of each product touched in the minute, zeros when none."""
     return _run(spark, base).conformed.hits
 
 
 def hits_per_session(spark: SparkSession, base: str) -> DataFrame:
+    """Hit rows per session after the product fan-out: the true sequence length."""
     return conform.hits_per_session(_run(spark, base).conformed.hits)
 
 
 def hit_count_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's per-session hit counts in session-id order."""
     counts = conform.hits_per_session(_run(spark, base).conformed.hits)
     return counts.groupBy("client_id").agg(features.ordered("session_id", F.col("hits").cast("int")).alias("counts"))
 
 
 def hit_vector(spark: SparkSession, base: str) -> DataFrame:
+    """Eight scaled features per hit row after the product fan-out."""
     return features.hit_vectors(_run(spark, base).conformed.hits)
 
 
 def min_max_clip(spark: SparkSession, base: str) -> DataFrame:
+    """Time on page scaled to [0, 1] with its fixed bounds."""
     hf = _run(spark, base).hit_features
     name, lo, hi = specs.HIT_BOUNDS[0]
     return hf.select(
@@ -302,18 +339,22 @@ def min_max_clip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def complete_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions present in the indexed sessions, the hits and the stage rows alike."""
     return _run(spark, base).conformed.complete_sessions
 
 
 def keep_complete_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed sessions restricted to complete sessions, without the day."""
     return _run(spark, base).conformed.keep_complete_sessions()
 
 
 def users_with_session_count(spark: SparkSession, base: str) -> DataFrame:
+    """Typed user rows of visitors that have a session count."""
     return _run(spark, base).conformed.uwsc
 
 
 def complete_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Visitors with counted user rows and at least one complete session."""
     return _run(spark, base).conformed.complete_clients
 
 
@@ -330,6 +371,7 @@ def keep_complete_clients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's stage one-hots in session-id order."""
     sets = session_stage_sets(spark, base)
     return sets.groupBy("client_id").agg(
         features.ordered("session_id", stages.stage_one_hot(F.col("stage_label"))).alias("stages")
@@ -337,16 +379,19 @@ def stage_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def funnel_stage_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per capture day and canonical stage over the lookback."""
     run = _run(spark, base)
     return analytics.funnel_stage_daily(run.tables["session_stages"], *run.lookback)
 
 
 def segment_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions and visitors per fetched segment and canonical stage over the lookback."""
     run = _run(spark, base)
     return analytics.segment_funnel(run.tables["session_stages"], *run.lookback)
 
 
 def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of canonical-stage pairs between a visitor's consecutive sessions."""
     run = _run(spark, base)
     labels = conform.session_stage_sets(run.tables["session_stages"], run.as_of).select(
         "client_id", "session_id", F.col("stage_label").alias("shopping_stage")
@@ -358,49 +403,60 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each consistent visitor's brand and browser with its summed session transactions and revenue."""
     c = _staged_run(spark, base).consistent
     return features.user_sessions(c.users, c.sessions)
 
 
 def device_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per transaction and transactions per visitor of each device brand."""
     c = _staged_run(spark, base).consistent
     return features.device_cohorts(features.user_sessions(c.users, c.sessions))
 
 
 def browser_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per transaction and transactions per visitor of each browser."""
     c = _staged_run(spark, base).consistent
     return features.browser_cohorts(features.user_sessions(c.users, c.sessions))
 
 
 def users_with_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Consistent visitors with both cohort ratio pairs; a null browser drops the visitor."""
     return _staged_run(spark, base).users_with_cohorts
 
 
 def user_vector(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-wide scaled user vector per consistent visitor."""
     return _staged_run(spark, base).user_vectors
 
 
 def session_vector(spark: SparkSession, base: str) -> DataFrame:
+    """Fourteen-wide session vector per consistent session."""
     return features.session_vectors(_staged_run(spark, base).consistent.sessions)
 
 
 def hit_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Each consistent session's scaled hit vectors in minute order, with the hit count."""
     return features.hit_sequences(_staged_run(spark, base).consistent.hits)
 
 
 def model_input(spark: SparkSession, base: str) -> DataFrame:
+    """One row per complete visitor: user vector and the four session-ordered sequences."""
     return _staged_run(spark, base).model_input()
 
 
 def session_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's session vectors in session-id order."""
     return model_input(spark, base).select("client_id", "sessions_features")
 
 
 def hit_tensor(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's hit lists in session order, padded to its longest session."""
     return model_input(spark, base).select("client_id", "hits_features")
 
 
 def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's hit lists padded with zero vectors to its longest session, with the true lengths."""
     rows = _staged_run(spark, base).session_rows
     seqs = features.visitor_sequences(rows)
     return seqs.select(
@@ -411,6 +467,7 @@ def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def previous_session_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Session vectors and stage one-hots shifted one session later, zeros first."""
     return features.previous_session_inputs(model_input(spark, base))
 
 
@@ -418,28 +475,34 @@ def previous_session_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Per model version: tensor and parameter counts and whether it matches the expected layout."""
     return scoring.validate_weights(Tables(spark, base)["weights"])
 
 
 def active_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Visitors with a parseable typed user row on the as-of day: the ones to score."""
     run = _run(spark, base)
     return run.active_clients
 
 
 def session_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Last hidden state of the first recurrent layer per consistent session."""
     run = _staged_run(spark, base)
     return scoring.session_embeddings(run.session_rows, run.model).select("client_id", "session_id", "embedding")
 
 
 def session_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Six scores per consistent session from the full model; the last session is flagged."""
     return _staged_run(spark, base).session_scores()
 
 
 def predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Six stage scores per active visitor from its last session, stamped with the as-of day."""
     return _staged_run(spark, base).predictions()
 
 
 def prediction_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per prediction day of the stored scores: total rows and rows above 0.5 per stage."""
     return scoring.prediction_stats(Tables(spark, base)["prediction_store"])
 
 
@@ -455,37 +518,45 @@ def _store(spark, base) -> DataFrame:
 
 
 def eligible_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that are not opted out and not enrolled in another experiment variant."""
     return audience.eligible_requests(_requests(spark, base))
 
 
 def client_id_from_cookie(spark: SparkSession, base: str) -> DataFrame:
+    """Client id derived from each request's analytics cookie."""
     return audience.with_cookie_client_id(_requests(spark, base)).select("request_id", "ga_cookie", "derived_client_id")
 
 
 def valid_client_id(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each request's client id has the form the lookup accepts."""
     return audience.with_validity(_requests(spark, base)).select("request_id", "client_id", "is_valid")
 
 
 def lookup_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Each request with its stored prediction, if any (exact match)."""
     looked = audience.lookup_predictions(_requests(spark, base), _store(spark, base))
     return looked.select("request_id", "client_id", "found", "prediction_date", *SCORES)
 
 
 def prediction_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Status, message, date and rounded scores for each request."""
     looked = audience.lookup_predictions(_requests(spark, base), _store(spark, base))
     return audience.responses(looked).select("request_id", "status", "message", "prediction_date", *SCORES)
 
 
 def access_log(spark: SparkSession, base: str) -> DataFrame:
+    """One log row per valid request: unrounded scores, or six -1 values on a miss."""
     looked = audience.lookup_predictions(_requests(spark, base), _store(spark, base))
     return audience.access_log_rows(looked)
 
 
 def best_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored prediction's most likely stage above the threshold, on rounded scores, or n/a."""
     return audience.best_stages(_store(spark, base))
 
 
 def targeting(spark: SparkSession, base: str) -> DataFrame:
+    """The campaign to show per request that is not opted out."""
     reqs = _requests(spark, base).where(~F.coalesce(F.col("opted_out"), F.lit(False)))
     answered = audience.responses(audience.lookup_predictions(reqs, _store(spark, base)))
     return audience.targeting(answered)
@@ -504,14 +575,17 @@ def audience_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct visitors and sessions per capture day and segment from sketches, exact when small."""
     return analytics.approx_daily_visitors(Tables(spark, base)["hits"])
 
 
 def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate p50, p95 and p99 of each session metric, to review the scaling bounds."""
     return analytics.approx_quantiles(_run(spark, base).session_features, specs.SESSION_METRICS)
 
 
 def feature_bounds(spark: SparkSession, base: str, today=None) -> DataFrame:
+    """Exact minimum, maximum and count of each hit and session feature over the training window."""
     run = _run(spark, base)
     s = run.settings
     today = today or run.as_of + dt.timedelta(days=1)
@@ -528,10 +602,12 @@ def feature_bounds(spark: SparkSession, base: str, today=None) -> DataFrame:
 
 
 def product_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per product name as stored: sessions, detail views, adds to cart, checkouts and revenue."""
     return analytics.product_funnel(_run(spark, base).product_features)
 
 
 def late_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing table and day: keys rewritten by a later pull with different content."""
     t = Tables(spark, base)
     return analytics.late_corrections({name: t[name] for name in ("users", "sessions", "hits", "product_info")})
 
