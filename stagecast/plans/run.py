@@ -167,8 +167,20 @@ class FunnelRun:
 
     @cached_property
     def active_session_rows(self) -> DataFrame:
-        """Session rows of visitors that are active on the as-of day and have a user vector."""
-        return self.session_rows.join(self.active_clients, "client_id", "left_semi")
+        """Session rows of the visitors active on the as-of day.
+
+        The consistent sessions, hits and stages are cut to active visitors
+        before any hit-level grouping, so a daily run builds hit sequences
+        for the day's visitors only.  The cohort ratios still come from every
+        complete visitor.
+        """
+        c = self.consistent
+        active = self.active_clients
+
+        def only(df: DataFrame) -> DataFrame:
+            return conform.restrict(df, active, "client_id")
+
+        return features.session_rows(conform.ConsistentTables(c.users, only(c.sessions), only(c.hits), only(c.stages)))
 
     def predictions(self) -> DataFrame:
         return scoring.predictions(self.active_session_rows, self.user_vectors, self.model, self.as_of)
