@@ -37,7 +37,15 @@ def client_session_totals(sessions: DataFrame) -> DataFrame:
 
 
 def user_sessions(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each visitor's brand and browser with its summed session transactions and revenue.
+    """Each consistent session with its visitor's brand and browser: the rows the cohorts summarise."""
+    keys = users.select("client_id", "mobile_device_branding", "browser")
+    return sessions.select("client_id", "session_id", "transactions", "transaction_revenue").join(
+        keys, "client_id", "inner"
+    )
+
+
+def cohort_inputs(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per visitor: brand, browser and summed session transactions and revenue.
 
     Summing per visitor first turns the cohort's distinct-visitor count into a
     plain count and keeps the join at one row per visitor.
@@ -75,7 +83,7 @@ def users_with_cohorts(users: DataFrame, sessions: DataFrame) -> DataFrame:
     a hint: adaptive execution broadcasts them once their measured size is
     below the broadcast threshold, and shuffles otherwise.
     """
-    per_client = user_sessions(users, sessions)
+    per_client = cohort_inputs(users, sessions)
     return users.join(device_cohorts(per_client), "mobile_device_branding", "inner").join(
         browser_cohorts(per_client), "browser", "inner"
     )

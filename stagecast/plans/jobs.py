@@ -403,7 +403,7 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Each consistent visitor's brand and browser with its summed session transactions and revenue."""
+    """Each complete session with its visitor's brand and browser, the input of the cohort ratios."""
     c = _staged_run(spark, base).consistent
     return features.user_sessions(c.users, c.sessions)
 
@@ -411,13 +411,13 @@ def user_sessions(spark: SparkSession, base: str) -> DataFrame:
 def device_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per transaction and transactions per visitor of each device brand."""
     c = _staged_run(spark, base).consistent
-    return features.device_cohorts(features.user_sessions(c.users, c.sessions))
+    return features.device_cohorts(features.cohort_inputs(c.users, c.sessions))
 
 
 def browser_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per transaction and transactions per visitor of each browser."""
     c = _staged_run(spark, base).consistent
-    return features.browser_cohorts(features.user_sessions(c.users, c.sessions))
+    return features.browser_cohorts(features.cohort_inputs(c.users, c.sessions))
 
 
 def users_with_cohorts(spark: SparkSession, base: str) -> DataFrame:
