@@ -83,3 +83,40 @@ def test_backfill_equals_day_by_day_runs(spark, scratch_dir):
         preds = FunnelRun(spark, base, day).predictions()
         expected = scoring.day_stats(preds, day).collect()[0]
         assert stats[day].asDict() == expected.asDict()
+
+
+def test_stream_in_many_batches_with_restart_and_redelivery(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    pages_df = spark.read.parquet(f"{base}/report_pages.parquet")
+    incoming = os.path.join(scratch_dir, "incoming")
+    parts = 4
+    bucketed = pages_df.withColumn("_part", F.col("page_id") % parts)
+    for i in range(parts):
+        bucketed.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{incoming}/part{i}")
+
+    def files(i):
+        return [os.path.join(f"{incoming}/part{i}", f) for f in os.listdir(f"{incoming}/part{i}") if f.endswith(".parquet")]
+
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+
+    def deliver(i, name):
+        with open(files(i)[0], "rb") as src, open(os.path.join(feed, name), "wb") as dst:
+            dst.write(src.read())
+
+    out = os.path.join(scratch_dir, "landing")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    deliver(0, "a.parquet")
+    deliver(1, "b.parquet")
+    ingest.start_ingest(spark, ingest.page_stream(spark, feed, max_files_per_trigger=1), out, checkpoint).awaitTermination()
+    deliver(2, "c.parquet")
+    deliver(3, "d.parquet")
+    deliver(1, "b-again.parquet")  # the same pages delivered a second time
+    ingest.start_ingest(spark, ingest.page_stream(spark, feed, max_files_per_trigger=1), out, checkpoint).awaitTermination()
+    streamed = pages.landing_output(spark.read.parquet(os.path.join(out, "records"))).collect()
+
+    batch = []
+    days = [r[0] for r in pages_df.select("day_of_data_capture").distinct().collect()]
+    for day in days:
+        batch += daily.daily_ingest(spark, base, day=day, out=os.path.join(scratch_dir, "batch")).collect()
+    assert row_multiset(streamed, COLS) == row_multiset(batch, COLS)
