@@ -173,13 +173,14 @@ def daily_predictions(spark: SparkSession, base: str, as_of=None, out: str | Non
     return preds
 
 
-def publish(spark: SparkSession, store: DataFrame, preds: DataFrame, stats: DataFrame | None, out: str) -> DataFrame:
+def publish(
+    spark: SparkSession, store: DataFrame, preds: DataFrame | None, stats: DataFrame | None, out: str
+) -> DataFrame:
     """Upsert predictions by client (older ones stay until replaced) and upsert the stats row by day."""
-    merged = latest_per_key(
-        store.select("client_id", "prediction_date", *SCORES).unionByName(preds.select("client_id", "prediction_date", *SCORES)),
-        ["client_id"],
-        "prediction_date",
-    )
+    rows = store.select("client_id", "prediction_date", *SCORES)
+    if preds is not None:
+        rows = rows.unionByName(preds.select("client_id", "prediction_date", *SCORES))
+    merged = latest_per_key(rows, ["client_id"], "prediction_date")
     path = f"{out}/predictions"
     staging = run_dir(spark, "predictions-staging")
     merged.write.mode("overwrite").parquet(staging)
@@ -247,7 +248,7 @@ def table_refresh(spark: SparkSession, base: str, out: str | None = None) -> Dat
     refresh(run.session_features, path, "day_of_data_capture")
     typed = spark.read.parquet(path)
     store = run.tables["prediction_store"]
-    kept = publish(spark, store, store.limit(0), None, out)
+    kept = publish(spark, store, None, None, out)
     return _summary({"session_features": typed, "predictions": kept})
 
 
