@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagecast.operators import audience
 from stagecast.session import run_dir
+from stagecast.sources.store import latest_per_key
 from stagecast.sources.tables import SCHEMAS, read_table
 
 RESPONSE_COLUMNS = [
@@ -38,6 +39,16 @@ def start_lookups(spark: SparkSession, requests: DataFrame, store: DataFrame, ou
     return writer.start()
 
 
+def written_responses(spark: SparkSession, out: str) -> DataFrame:
+    """All responses written under ``out``, one per request id (the latest batch wins).
+
+    A request delivered twice is answered twice; keeping the latest answer
+    per request id makes the result independent of redelivery.
+    """
+    answered = spark.read.parquet(f"{out}/responses")
+    return latest_per_key(answered, ["request_id"], "batch_id").select(*RESPONSE_COLUMNS)
+
+
 def streaming_lookups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Answer every request of ``base`` as a stream; return all responses written."""
     out = out.rstrip("/") if out else run_dir(spark, "streaming-lookups")
@@ -47,4 +58,4 @@ def streaming_lookups(spark: SparkSession, base: str, out: str | None = None) ->
     store = read_table(spark, base, "prediction_store")
     query = start_lookups(spark, requests, store, out, f"{out}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/responses").select(*RESPONSE_COLUMNS)
+    return written_responses(spark, out)

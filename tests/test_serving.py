@@ -52,3 +52,44 @@ def test_responses_and_access_log(spark):
     logged = {r["request_id"]: r for r in log.collect()}
     assert set(logged) == {1, 2, 4}
     assert logged[1]["all_visits"] == 0.03125 and logged[2]["transaction"] == -1.0
+
+
+def test_streaming_lookups_over_batches_restart_and_redelivery(spark, scratch_dir):
+    import os
+
+    from conftest import data_dir
+    from stagecast.plans import jobs
+    from stagecast.sources.tables import SCHEMAS
+    from stagecast.streaming import lookups
+    from stagecast.testing import row_multiset
+
+    base = data_dir("sf0.01")
+    reqs = spark.read.parquet(f"{base}/requests.parquet")
+    feed = os.path.join(scratch_dir, "feed")
+    for i in range(3):
+        reqs.where(F.col("request_id") % 3 == i).coalesce(1).write.parquet(os.path.join(scratch_dir, f"part{i}"))
+
+    def deliver(i, name):
+        folder = os.path.join(scratch_dir, f"part{i}")
+        src = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        os.makedirs(feed, exist_ok=True)
+        with open(os.path.join(folder, src), "rb") as a, open(os.path.join(feed, name), "wb") as b:
+            b.write(a.read())
+
+    store = spark.read.parquet(f"{base}/prediction_store.parquet")
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", 1).parquet(feed)
+        lookups.start_lookups(spark, stream, store, out, checkpoint).awaitTermination()
+
+    deliver(0, "a.parquet")
+    run()
+    deliver(1, "b.parquet")
+    deliver(2, "c.parquet")
+    deliver(0, "a-again.parquet")  # the same requests delivered a second time
+    run()
+    cols = lookups.RESPONSE_COLUMNS
+    got = row_multiset(lookups.written_responses(spark, out).collect(), cols)
+    expected = row_multiset(jobs.prediction_responses(spark, base).collect(), cols)
+    assert got == expected
