@@ -12,11 +12,11 @@ The work is split so that no visitor is ever collected into one row:
 
 1. ``session_embeddings``: LSTM1 per session, vectorised across the sessions
    of an Arrow batch (``mapInArrow``).  A session is bounded by one day.
-2. ``session_hidden``: LSTM2 as a sorted stream.  Rows are hash-partitioned
-   by visitor and sorted by session id; the state of a visitor that crosses
-   an Arrow batch boundary is carried to the next batch, so memory stays
-   bounded however many sessions a visitor has.
-3. ``session_scores``: the dense layers, row-wise after joining user vectors.
+2. ``session_stream_scores``: user vectors are joined to the session rows,
+   which are then hash-partitioned by visitor and sorted by session id.
+   LSTM2 and the dense layers run over that sorted stream; the state of a
+   visitor that crosses an Arrow batch boundary is carried to the next batch,
+   so memory stays bounded however many sessions a visitor has.
 
 Weights come from a small table of positional tensors.  They are validated
 with a Spark aggregate, and only a valid version's twelve rows (about 16k
@@ -252,14 +252,16 @@ def session_embeddings(rows: DataFrame, model: Model) -> DataFrame:
     return cols.mapInArrow(run, EMBEDDING_SCHEMA)
 
 
-HIDDEN_SCHEMA = T.StructType(
+SCORE_FIELDS = [T.StructField(s, T.DoubleType()) for s in specs.OUTPUT_STAGES]
+SCORE_SCHEMA = T.StructType(
     [
         T.StructField("client_id", T.StringType()),
         T.StructField("session_id", T.StringType()),
-        T.StructField("hidden", T.ArrayType(T.DoubleType())),
         T.StructField("is_last", T.BooleanType()),
+        *SCORE_FIELDS,
     ]
 )
+SCORE_NAMES = SCORE_SCHEMA.fieldNames()
 
 
 class _Carry:
@@ -268,27 +270,24 @@ class _Carry:
     def __init__(self):
         self.client = None
         self.h = self.c = self.prev_session = self.prev_stage = None
-        self.pending = None  # last output row, held until we know whether it is the visitor's last
+        self.pending = None  # last scored row, held until we know whether it is the visitor's last
 
 
-def _hidden_stream(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    hidden = model.w2_hh.shape[1]
-    carry = _Carry()
-    out_schema = pa.schema(
-        [("client_id", pa.string()), ("session_id", pa.string()), ("hidden", pa.list_(pa.float64())),
-         ("is_last", pa.bool_())]
-    )
+def _emit(clients, sessions, scores, last) -> pa.RecordBatch:
+    cols = [pa.array(clients, pa.string()), pa.array(sessions, pa.string()), pa.array(last, pa.bool_())]
+    cols += [pa.array(np.ascontiguousarray(scores[:, j]), pa.float64()) for j in range(scores.shape[1])]
+    return pa.RecordBatch.from_arrays(cols, names=SCORE_NAMES)
 
-    def emit(clients, sessions, hs, last):
-        width = hidden
-        offsets = pa.array(np.arange(0, (len(hs) + 1) * width, width, dtype=np.int32))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(clients, pa.string()), pa.array(sessions, pa.string()),
-             pa.ListArray.from_arrays(offsets, pa.array(np.asarray(hs).ravel(), pa.float64())),
-             pa.array(last, pa.bool_())],
-            schema=out_schema,
-        )
 
+def _score_stream(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """LSTM2 and the dense layers over rows sorted by (client, session id).
+
+    Rows of one visitor are contiguous; the state of the visitor that
+    crosses a batch boundary is carried over, and its last row is held back
+    until the next batch shows whether the visitor continues.
+    """
+    hidden = model.w2_hh.shape[1]
+    carry = _Carry()
     for batch in batches:
         n = batch.num_rows
         if n == 0:
@@ -298,13 +297,14 @@ def _hidden_stream(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[
         svec = _list_matrix(batch.column("session_vec"), SESSION_WIDTH)
         stg = _list_matrix(batch.column("stage_vec"), STAGE_WIDTH)
         emb = _list_matrix(batch.column("embedding"), hidden)
+        user = _list_matrix(batch.column("user_features"), USER_WIDTH)
 
         new_group = np.ones(n, dtype=bool)
         new_group[1:] = clients[1:] != clients[:-1]
         continues = carry.client is not None and clients[0] == carry.client
         if carry.pending is not None:
-            p_clients, p_sessions, p_h = carry.pending
-            yield emit(p_clients, p_sessions, p_h, [not continues])
+            p_client, p_session, p_scores = carry.pending
+            yield _emit([p_client], [p_session], p_scores, [not continues])
             carry.pending = None
 
         # Previous-session inputs: shift by one row inside each visitor.
@@ -323,9 +323,8 @@ def _hidden_stream(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[
         group_id = np.cumsum(new_group) - 1
         starts = np.flatnonzero(new_group)
         sizes = np.diff(np.append(starts, n))
-        n_groups = len(starts)
-        h = np.zeros((n_groups, hidden))
-        c = np.zeros((n_groups, hidden))
+        h = np.zeros((len(starts), hidden))
+        c = np.zeros((len(starts), hidden))
         if continues:
             h[0], c[0] = carry.h, carry.c
         out_h = np.zeros((n, hidden))
@@ -338,52 +337,32 @@ def _hidden_stream(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[
             gates = z[rows] + h[groups] @ model.w2_hh.T
             h[groups], c[groups] = lstm_cell(gates, c[groups])
             out_h[rows] = h[groups]
+        scores = dense_scores(user, out_h, model)
 
         is_last = np.zeros(n, dtype=bool)
         is_last[:-1] = new_group[1:]
-        if n - 1 > 0:
-            yield emit(clients[:-1].tolist(), sessions[:-1], out_h[:-1], is_last[:-1].tolist())
-        carry.pending = ([clients[-1]], [sessions[-1]], out_h[-1:])
+        if n > 1:
+            yield _emit(clients[:-1].tolist(), sessions[:-1], scores[:-1], is_last[:-1].tolist())
+        carry.pending = (clients[-1], sessions[-1], scores[-1:])
         carry.client = clients[-1]
         carry.h, carry.c = h[group_id[-1]].copy(), c[group_id[-1]].copy()
         carry.prev_session, carry.prev_stage = svec[-1].copy(), stg[-1].copy()
 
     if carry.pending is not None:
-        p_clients, p_sessions, p_h = carry.pending
-        yield emit(p_clients, p_sessions, p_h, [True])
+        p_client, p_session, p_scores = carry.pending
+        yield _emit([p_client], [p_session], p_scores, [True])
 
 
-def session_hidden(embedded: DataFrame, model: Model) -> DataFrame:
-    """LSTM2 state after each session, streaming each visitor's sessions in id order.
+def session_stream_scores(embedded: DataFrame, user_vectors: DataFrame, model: Model) -> DataFrame:
+    """Six scores per session from the second recurrent layer and the dense layers.
 
-    The explicit repartition guarantees a visitor's rows share one task even
-    if an earlier join was split for skew; the sort makes them contiguous.
+    User vectors are joined first (any join strategy, skew splits allowed);
+    the explicit repartition afterwards puts each visitor's rows in one task
+    and the sort makes them contiguous in session-id order.
     """
-    ordered_rows = embedded.repartition("client_id").sortWithinPartitions("client_id", "session_id")
-    return ordered_rows.mapInArrow(lambda it: _hidden_stream(it, model), HIDDEN_SCHEMA)
-
-
-SCORE_FIELDS = [T.StructField(s, T.DoubleType()) for s in specs.OUTPUT_STAGES]
-
-
-def dense_layer_scores(hidden_rows: DataFrame, user_vectors: DataFrame, model: Model) -> DataFrame:
-    """Six scores per row from the joined user vector and hidden state (row-wise)."""
-    joined = hidden_rows.join(user_vectors, "client_id", "inner")
-    schema = T.StructType(
-        [T.StructField("client_id", T.StringType()), T.StructField("session_id", T.StringType()),
-         T.StructField("is_last", T.BooleanType()), *SCORE_FIELDS]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            user = _list_matrix(batch.column("user_features"), USER_WIDTH)
-            hid = _list_matrix(batch.column("hidden"), model.w2_hh.shape[1])
-            y = dense_scores(user, hid, model)
-            cols = [batch.column("client_id"), batch.column("session_id"), batch.column("is_last")]
-            cols += [pa.array(y[:, j], pa.float64()) for j in range(y.shape[1])]
-            yield pa.RecordBatch.from_arrays(cols, names=schema.fieldNames())
-
-    return joined.select("client_id", "session_id", "is_last", "hidden", "user_features").mapInArrow(run, schema)
+    joined = embedded.join(user_vectors, "client_id", "inner")
+    ordered_rows = joined.repartition("client_id").sortWithinPartitions("client_id", "session_id")
+    return ordered_rows.mapInArrow(lambda it: _score_stream(it, model), SCORE_SCHEMA)
 
 
 def active_clients(users: DataFrame, as_of) -> DataFrame:
@@ -401,10 +380,8 @@ def active_clients(users: DataFrame, as_of) -> DataFrame:
 
 def score_sessions(rows: DataFrame, user_vectors: DataFrame, model: Model, last_only: bool = False) -> DataFrame:
     """Scores per session (or only each visitor's last session)."""
-    hidden = session_hidden(session_embeddings(rows, model), model)
-    if last_only:
-        hidden = hidden.where(F.col("is_last"))
-    return dense_layer_scores(hidden, user_vectors, model)
+    scored = session_stream_scores(session_embeddings(rows, model), user_vectors, model)
+    return scored.where(F.col("is_last")) if last_only else scored
 
 
 def predictions(rows: DataFrame, user_vectors: DataFrame, model: Model, as_of) -> DataFrame:
