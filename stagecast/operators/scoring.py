@@ -20,11 +20,12 @@ The work is split so that no visitor is ever collected into one row:
 
 Weights come from a small table of positional tensors.  They are validated
 with a Spark aggregate, and only a valid version's twelve rows (about 16k
-doubles) are collected and shipped to the tasks.
+doubles) are collected and broadcast to the tasks.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -132,6 +133,15 @@ class Model:
 
 
 
+def shipped(model: Model, spark: SparkSession):
+    """Broadcast the model's arrays (a validated, fixed-size layout) for the scoring tasks.
+
+    A plain dict of arrays is broadcast, not the class, so executors need
+    only NumPy to read it; the task rebuilds the ``Model``.
+    """
+    return spark.sparkContext.broadcast(dataclasses.asdict(model))
+
+
 def zero_model(append_previous_stage: bool = True) -> Model:
     """All-zero weights: every score is exactly 0.5."""
     return Model.from_tensors([np.zeros(s) for _, s in layout(append_previous_stage)], append_previous_stage)
@@ -232,7 +242,10 @@ EMBEDDING_SCHEMA = T.StructType(
 def session_embeddings(rows: DataFrame, model: Model) -> DataFrame:
     """LSTM1 over each session's real hits; keeps the session and stage vectors alongside."""
 
+    weights = shipped(model, rows.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(**weights.value)
         for batch in batches:
             hits = batch.column("hits")
             lengths = pc.fill_null(pc.list_value_length(hits), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -362,7 +375,8 @@ def session_stream_scores(embedded: DataFrame, user_vectors: DataFrame, model: M
     """
     joined = embedded.join(user_vectors, "client_id", "inner")
     ordered_rows = joined.repartition("client_id").sortWithinPartitions("client_id", "session_id")
-    return ordered_rows.mapInArrow(lambda it: _score_stream(it, model), SCORE_SCHEMA)
+    weights = shipped(model, embedded.sparkSession)
+    return ordered_rows.mapInArrow(lambda it: _score_stream(it, Model(**weights.value)), SCORE_SCHEMA)
 
 
 def active_clients(users: DataFrame, as_of) -> DataFrame:
