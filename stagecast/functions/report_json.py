@@ -29,8 +29,20 @@ def parse_json(col: Column, schema: str) -> Column:
 
 
 def parsed_ok(col: Column, parsed: Column) -> Column:
-    """True when the string is present and is a JSON object."""
-    return col.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the string is valid JSON.
+
+    The parser fills the corrupt-record column for malformed text and also
+    for valid JSON that is not an object (such as ``[1]``); only those rare
+    rows are checked a second time, so a valid non-object counts as parsed
+    (with no fields) and only malformed text as unparseable.  An empty
+    string parses to nothing and is unparseable.
+    """
+    valid_text = F.get_json_object(col, "$").isNotNull()
+    return (
+        col.isNotNull()
+        & parsed.isNotNull()
+        & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(valid_text)
+    )
 
 
 def _or_empty(arr: Column) -> Column:

@@ -79,3 +79,12 @@ def test_quarantine_lists_exactly_the_bad_rows(spark):
     counts = {r["source_table"]: r["bad_rows"] for r in daily.decode_typed_tables(spark, base).collect()}
     assert {t: listed.get(t, 0) for t in counts} == counts
     assert sum(counts.values()) > 0
+
+
+def test_valid_non_object_json_parses_but_broken_text_does_not(spark):
+    # Made-up header strings: a JSON array, an empty string and truncated text.
+    data = json.dumps({"dimensions": ["x"], "metrics": [{"values": []}]})
+    rows = [("array", "[1]", data), ("empty", "", data), ("broken", '{"dimensions": ["a"', data)]
+    df = spark.createDataFrame(rows, "k STRING, json_meta STRING, json_data STRING")
+    out = {r["k"]: r["reason"] for r in zip_fields(df).collect()}
+    assert out == {"array": "length_mismatch", "empty": "unparseable", "broken": "unparseable"}
