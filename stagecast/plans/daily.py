@@ -177,10 +177,11 @@ def publish(
     spark: SparkSession, store: DataFrame, preds: DataFrame | None, stats: DataFrame | None, out: str
 ) -> DataFrame:
     """Upsert predictions by client (older ones stay until replaced) and upsert the stats row by day."""
-    rows = store.select("client_id", "prediction_date", *SCORES)
+    rows = store.select("client_id", "prediction_date", *SCORES, F.lit(0).alias("_new"))
     if preds is not None:
-        rows = rows.unionByName(preds.select("client_id", "prediction_date", *SCORES))
-    merged = latest_per_key(rows, ["client_id"], "prediction_date")
+        rows = rows.unionByName(preds.select("client_id", "prediction_date", *SCORES, F.lit(1).alias("_new")))
+    # The newest prediction day wins; a rerun of the same day replaces the stored scores.
+    merged = latest_per_key(rows, ["client_id"], ["prediction_date", "_new"]).drop("_new")
     path = f"{out}/predictions"
     staging = run_dir(spark, "predictions-staging")
     merged.write.mode("overwrite").parquet(staging)

@@ -93,3 +93,13 @@ def test_streaming_lookups_over_batches_restart_and_redelivery(spark, scratch_di
     got = row_multiset(lookups.written_responses(spark, out).collect(), cols)
     expected = row_multiset(jobs.prediction_responses(spark, base).collect(), cols)
     assert got == expected
+
+
+def test_publish_replaces_a_rerun_of_the_same_day(spark, scratch_dir):
+    from stagecast.plans.daily import publish
+
+    # Made-up stored and fresh scores for one visitor on the same day, plus an older visitor.
+    old = store(spark, [("GA1.1", [0.1] * 6), ("GA2.2", [0.2] * 6)])
+    fresh = store(spark, [("GA1.1", [0.9] * 6)])
+    merged = {r["client_id"]: r for r in publish(spark, old, fresh, None, scratch_dir).collect()}
+    assert merged["GA1.1"]["all_visits"] == 0.9 and merged["GA2.2"]["all_visits"] == 0.2
