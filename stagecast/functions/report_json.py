@@ -29,38 +29,48 @@ def parse_json(col: Column, schema: str) -> Column:
 
 
 def parsed_ok(col: Column, parsed: Column) -> Column:
-    """True when the string is valid JSON.
+    """True when the string parsed as a JSON object (the fast check).
 
-    The parser fills the corrupt-record column for malformed text and also
-    for valid JSON that is not an object (such as ``[1]``); only those rare
-    rows are checked a second time, so a valid non-object counts as parsed
-    (with no fields) and only malformed text as unparseable.  An empty
-    string parses to nothing and is unparseable.
+    Malformed text and valid JSON that is not an object both fill the
+    corrupt-record column; an empty string parses to nothing.  For deciding
+    which rows are good the two cases are the same, since a non-object has no
+    fields; ``valid_json`` tells them apart where the reason matters.
     """
-    valid_text = F.get_json_object(col, "$").isNotNull()
-    return (
-        col.isNotNull()
-        & parsed.isNotNull()
-        & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(valid_text)
-    )
+    return col.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+def valid_json(col: Column, parsed: Column) -> Column:
+    """True when the string is valid JSON, object or not.
+
+    Only rows the fast check rejects are parsed a second time, so valid JSON
+    that is not an object (such as ``[1]``) counts as parsed with no fields
+    and only malformed text as unparseable.
+    """
+    second_look = F.get_json_object(col, "$").isNotNull()
+    return col.isNotNull() & F.when(parsed_ok(col, parsed), F.lit(True)).otherwise(second_look)
 
 
 def _or_empty(arr: Column) -> Column:
     return F.coalesce(arr, F.array().cast("array<string>"))
 
 
-def with_names_values(df: DataFrame, meta: str = "json_meta", data: str = "json_data") -> DataFrame:
-    """Add ``_parsed`` (both strings are JSON objects), ``_names`` and ``_values``.
+def with_names_values(
+    df: DataFrame, meta: str = "json_meta", data: str = "json_data", precise: bool = False
+) -> DataFrame:
+    """Add ``_parsed``, ``_names`` and ``_values``.
 
     A header without the arrays (for example ``{}``) yields no names, which
-    later shows up as a length mismatch.
+    later shows up as a length mismatch.  ``precise`` counts valid JSON that
+    is not an object as parsed (see ``valid_json``); it changes only the
+    reason given for a bad row, never which rows are good.
     """
+    check = valid_json if precise else parsed_ok
     m = parse_json(F.col(meta), META_SCHEMA)
     d = parse_json(F.col(data), DATA_SCHEMA)
     return (
         df.withColumn("_m", m)
         .withColumn("_d", d)
-        .withColumn("_parsed", parsed_ok(F.col(meta), F.col("_m")) & parsed_ok(F.col(data), F.col("_d")))
+        .withColumn("_parsed", check(F.col(meta), F.col("_m")) & check(F.col(data), F.col("_d")))
         .withColumn("_names", F.concat(_or_empty(F.col("_m.dimensions")), _or_empty(F.col("_m.metrics"))))
         .withColumn("_values", F.concat(_or_empty(F.col("_d.dimensions")), _or_empty(F.col("_d.metrics")[0]["values"])))
         .drop("_m", "_d")
@@ -92,7 +102,7 @@ def is_decimal_number(value: Column) -> Column:
 
 def zip_fields(df: DataFrame) -> DataFrame:
     """Add ``fields`` (name -> value map) and ``reason`` (null when the row pairs cleanly)."""
-    paired = with_names_values(df)
+    paired = with_names_values(df, precise=True)
     reason = pairing_reason(F.col("_parsed"), F.col("_names"), F.col("_values"))
     fields = F.when(reason.isNull(), F.map_from_arrays(F.col("_names"), F.col("_values")))
     return paired.withColumn("reason", reason).withColumn("fields", fields).drop("_parsed", "_names", "_values")

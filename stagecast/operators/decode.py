@@ -68,7 +68,7 @@ def current_rows(df: DataFrame, table: str, start=None, end=None, partition_by_s
     return latest_per_key(df, key)
 
 
-def current_paired_rows(df: DataFrame, table: str, start=None, end=None) -> DataFrame:
+def current_paired_rows(df: DataFrame, table: str, start=None, end=None, precise: bool = False) -> DataFrame:
     """Latest write per key of ``[start, end]``, with names and values already paired.
 
     Rows are hash-partitioned by visitor (and session, for session tables)
@@ -80,7 +80,7 @@ def current_paired_rows(df: DataFrame, table: str, start=None, end=None) -> Data
     key = specs.LANDING_KEYS[table]
     rows = df.where(day_between(start, end))
     rows = by_session(rows) if "session_id" in key else rows.repartition("client_id")
-    rows = with_names_values(rows).drop("json_meta", "json_data")
+    rows = with_names_values(rows, precise=precise).drop("json_meta", "json_data")
     return latest_per_key(rows, key)
 
 
@@ -118,16 +118,23 @@ TYPED_NAMES = {
 }
 
 
-def decode_with_reason(landing: DataFrame, table: str, start=None, end=None, fields: Sequence | None = None) -> DataFrame:
-    """Typed columns plus ``reason`` (null for good rows) for one landing table."""
+def decode_with_reason(
+    landing: DataFrame, table: str, start=None, end=None, fields: Sequence | None = None, precise: bool = True
+) -> DataFrame:
+    """Typed columns plus ``reason`` (null for good rows) for one landing table.
+
+    ``precise=False`` uses the fast JSON check: the same good rows, but valid
+    JSON that is not an object is labelled unparseable.
+    """
     spec = TYPED_SPECS[table]
-    rows = current_paired_rows(landing, table, start, end)
+    rows = current_paired_rows(landing, table, start, end, precise=precise)
     return decode_fields(rows, fields or spec.fields, spec.keep)
 
 
 def typed_table(landing: DataFrame, table: str, start=None, end=None, fields: Sequence | None = None) -> DataFrame:
     """Good rows only, without the reason column."""
-    return decode_with_reason(landing, table, start, end, fields).where(F.col("reason").isNull()).drop("reason")
+    decoded = decode_with_reason(landing, table, start, end, fields, precise=False)
+    return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine_rows(decoded: DataFrame, table: str) -> DataFrame:

@@ -386,9 +386,9 @@ def active_clients(users: DataFrame, as_of) -> DataFrame:
 
     day = users.where(F.col("day_of_data_capture") == F.lit(as_date(as_of)))
     rows = latest_per_key(day, specs.LANDING_KEYS["users"])
-    from stagecast.functions.report_json import DATA_SCHEMA, parse_json, parsed_ok
+    from stagecast.functions.report_json import DATA_SCHEMA, parse_json, valid_json
 
-    ok = parsed_ok(F.col("json_data"), parse_json(F.col("json_data"), DATA_SCHEMA))
+    ok = valid_json(F.col("json_data"), parse_json(F.col("json_data"), DATA_SCHEMA))
     return rows.where(ok).select("client_id").distinct()
 
 
