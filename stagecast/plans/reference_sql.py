@@ -542,6 +542,63 @@ SQL.update({
 })
 
 
+COMPLETE_CLIENTS = f"""(
+  SELECT DISTINCT client_id FROM {USERS_WITH_SESSION_COUNT}
+  WHERE client_id IN (SELECT client_id FROM {COMPLETE_SESSIONS}))"""
+
+USERS_CLEAN = f"""(
+  SELECT u.client_id, u.device_category, u.browser, u.revenue_per_user, u.transactions_per_user, u.session_count,
+    coalesce(b.mobile_device_branding, '(not set)') AS mobile_device_branding
+  FROM (SELECT client_id, arg_max_null(device_category, day_of_data_capture) AS device_category,
+          arg_max_null(browser, day_of_data_capture) AS browser,
+          sum(revenue_per_user) AS revenue_per_user, sum(transactions_per_user) AS transactions_per_user,
+          arg_max_null(session_count, day_of_data_capture) AS session_count
+        FROM {USERS_WITH_SESSION_COUNT} WHERE client_id IN (SELECT client_id FROM {COMPLETE_CLIENTS})
+        GROUP BY client_id) u
+  LEFT JOIN {BRAND_ROLLUP} b USING (client_id))"""
+
+SESSIONS_CLEAN = f"""(
+  SELECT client_id, session_id, session_index, search_used, {SESSION_COLS} FROM {SESSIONS_WITH_INDEX}
+  WHERE (client_id, session_id) IN (SELECT client_id, session_id FROM {COMPLETE_SESSIONS})
+    AND client_id IN (SELECT client_id FROM {COMPLETE_CLIENTS}))"""
+
+COHORT_INPUTS = f"""(
+  SELECT u.client_id, u.mobile_device_branding, u.browser, t.transactions, t.transaction_revenue
+  FROM {USERS_CLEAN} u JOIN (SELECT client_id, sum(transactions) AS transactions,
+                                    sum(transaction_revenue) AS transaction_revenue
+                             FROM {SESSIONS_CLEAN} GROUP BY client_id) t USING (client_id))"""
+
+
+def _cohorts(by: str, prefix: str) -> str:
+    return f"""(
+  SELECT {by}, sum(transaction_revenue) / (sum(transactions) + {specs.COHORT_EPSILON}) AS {prefix}_revenue_per_transaction,
+    sum(transactions) / count(*) AS {prefix}_transactions_per_user
+  FROM {COHORT_INPUTS} GROUP BY {by})"""
+
+
+USERS_WITH_COHORTS = f"""(
+  SELECT * FROM {USERS_CLEAN} JOIN {_cohorts("mobile_device_branding", "device")} USING (mobile_device_branding)
+  JOIN {_cohorts("browser", "browser")} USING (browser))"""
+
+SQL.update({
+    "device_cohorts": f"SELECT * FROM {_cohorts('mobile_device_branding', 'device')}",
+    "browser_cohorts": f"SELECT * FROM {_cohorts('browser', 'browser')}",
+    "users_with_cohorts": f"SELECT * FROM {USERS_WITH_COHORTS}",
+    "user_vector": f"""
+        SELECT client_id, [{", ".join(_scaled(c, lo, hi) for c, lo, hi in specs.USER_BOUNDS)},
+          {", ".join(f"CASE WHEN device_category = '{d}' THEN 1.0 ELSE 0.0 END" for d in specs.DEVICE_ORDER)}]
+          AS user_features
+        FROM {USERS_WITH_COHORTS}""",
+    "session_vector": f"""
+        SELECT client_id, session_id, [{", ".join(_scaled(c, lo, hi) for c, lo, hi in specs.SESSION_BOUNDS)},
+          CASE WHEN search_used = '{specs.WITH_SEARCH}' THEN 1.0 ELSE 0.0 END,
+          CASE WHEN search_used = '{specs.WITHOUT_SEARCH}' THEN 1.0 ELSE 0.0 END,
+          CASE WHEN session_index = 1 THEN 1.0 ELSE 0.0 END,
+          CASE WHEN session_index > 1 THEN 1.0 ELSE 0.0 END] AS vec
+        FROM {SESSIONS_CLEAN}""",
+})
+
+
 def feature_bounds_sql() -> str:
     start = f"{AS_OF} + 1 - {LOOKBACK_DAYS} - {TRAINING_DAYS}"
     end = f"{AS_OF} - {LOOKBACK_DAYS}"
