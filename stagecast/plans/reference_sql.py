@@ -599,6 +599,19 @@ SQL.update({
 })
 
 
+HITS_CLEAN = f"""(
+  SELECT * FROM {HITS_WITH_PRODUCTS}
+  WHERE (client_id, session_id) IN (SELECT client_id, session_id FROM {COMPLETE_SESSIONS})
+    AND client_id IN (SELECT client_id FROM {COMPLETE_CLIENTS}))"""
+
+SQL["hit_sequences"] = f"""
+    SELECT client_id, session_id, list(vec ORDER BY date_hour_minute, vec) AS hits,
+      CAST(count(date_hour_minute) AS INTEGER) AS hit_count
+    FROM (SELECT client_id, session_id, date_hour_minute,
+            [{", ".join(_scaled(c, lo, hi) for c, lo, hi in specs.HIT_BOUNDS)}] AS vec FROM {HITS_CLEAN})
+    GROUP BY client_id, session_id"""
+
+
 def feature_bounds_sql() -> str:
     start = f"{AS_OF} + 1 - {LOOKBACK_DAYS} - {TRAINING_DAYS}"
     end = f"{AS_OF} - {LOOKBACK_DAYS}"
