@@ -20,12 +20,22 @@ from stagecast.specs import Field
 CORRUPT = "_corrupt"
 META_SCHEMA = f"dimensions ARRAY<STRING>, metrics ARRAY<STRING>, {CORRUPT} STRING"
 DATA_SCHEMA = f"dimensions ARRAY<STRING>, metrics ARRAY<STRUCT<values: ARRAY<STRING>>>, {CORRUPT} STRING"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def _wrapped(col: Column, element: str) -> Column:
+    """Parse the text as the only element of a list, so that anything after the JSON value makes it malformed."""
+    return F.from_json(F.concat(F.lit('{"one":['), col, F.lit("]}")), f"one ARRAY<{element}>, {CORRUPT} STRING", JSON_OPTIONS)
 
 
 def parse_json(col: Column, schema: str) -> Column:
-    """Parse a JSON string with a fixed schema; malformed input sets ``_corrupt``."""
-    return F.from_json(col, schema, JSON_OPTIONS)
+    """Parse a JSON object with a fixed schema; malformed input, text after the object included, sets ``_corrupt`` or gives null."""
+
+    def only(outer: Column) -> Column:
+        return F.when(F.size(outer["one"]) == 1, F.get(outer["one"], 0).withField(CORRUPT, outer[CORRUPT]))
+
+    # The lambda binds the parsed text, so it is parsed once.
+    return F.get(F.transform(F.array(_wrapped(col, f"STRUCT<{schema}>")), only), 0)
 
 
 def parsed_ok(col: Column, parsed: Column) -> Column:
@@ -46,7 +56,8 @@ def valid_json(col: Column, parsed: Column) -> Column:
     that is not an object (such as ``[1]``) counts as parsed with no fields
     and only malformed text as unparseable.
     """
-    second_look = F.get_json_object(col, "$").isNotNull()
+    any_value = _wrapped(col, "STRING")
+    second_look = any_value[CORRUPT].isNull() & (F.size(any_value["one"]) == 1)
     return col.isNotNull() & F.when(parsed_ok(col, parsed), F.lit(True)).otherwise(second_look)
 
 
@@ -72,7 +83,7 @@ def with_names_values(
         .withColumn("_d", d)
         .withColumn("_parsed", check(F.col(meta), F.col("_m")) & check(F.col(data), F.col("_d")))
         .withColumn("_names", F.concat(_or_empty(F.col("_m.dimensions")), _or_empty(F.col("_m.metrics"))))
-        .withColumn("_values", F.concat(_or_empty(F.col("_d.dimensions")), _or_empty(F.col("_d.metrics")[0]["values"])))
+        .withColumn("_values", F.concat(_or_empty(F.col("_d.dimensions")), _or_empty(F.get(F.col("_d.metrics"), 0)["values"])))
         .drop("_m", "_d")
     )
 

@@ -94,7 +94,9 @@ def hits_with_products(hit_features: DataFrame, product_features: DataFrame) ->
     """
     keys = ["client_id", "session_id", "day_of_data_capture", "date_hour_minute"]
     products = product_features.select(*keys, *specs.PRODUCT_METRICS)
-    joined = hit_features.join(products, keys, "left").fillna(0.0, list(specs.PRODUCT_METRICS))
+    joined = hit_features.join(products, keys, "left")
+    # Only a minute without products counts as zero: a product's NaN is a value and stays.
+    joined = joined.withColumns({m: F.coalesce(m, F.lit(0.0)) for m in specs.PRODUCT_METRICS})
     return joined.select(
         "client_id", "day_of_data_capture", "session_id", "date_hour_minute", "time_on_page", *specs.PRODUCT_METRICS
     )

@@ -1,9 +1,9 @@
 """Decode the JSON landing tables of a lookback window into typed tables.
 
 Each landing table is pruned to ``[as_of - N, as_of]`` first (a predicate on
-the day column, pushed into the scan), collapsed to the latest write per
-intended key, and only then parsed.  Rows whose JSON cannot be decoded are set
-aside with a reason instead of failing the run.
+the day column, pushed into the scan) and parsed where it is read, so only the
+wanted typed fields are shuffled.  It is then collapsed to the latest write per intended
+key.  Rows whose JSON cannot be decoded are set aside with a reason instead of failing the run.
 
 Session-level tables (sessions, hits, products) are hash-partitioned by
 ``(client_id, session_id)`` before the latest-write collapse.  That one
@@ -68,22 +68,6 @@ def current_rows(df: DataFrame, table: str, start=None, end=None, partition_by_s
     return latest_per_key(df, key)
 
 
-def current_paired_rows(df: DataFrame, table: str, start=None, end=None, precise: bool = False) -> DataFrame:
-    """Latest write per key of ``[start, end]``, with names and values already paired.
-
-    Rows are hash-partitioned by visitor (and session, for session tables)
-    first, so the JSON parse runs in parallel after the exchange whatever the
-    input file layout.  The parsed arrays replace the strings below the
-    latest-write aggregate, so each string is parsed exactly once and later
-    filters on the decode result cannot repeat the parse.
-    """
-    key = specs.LANDING_KEYS[table]
-    rows = df.where(day_between(start, end))
-    rows = by_session(rows) if "session_id" in key else rows.repartition("client_id")
-    rows = with_names_values(rows, precise=precise).drop("json_meta", "json_data")
-    return latest_per_key(rows, key)
-
-
 @dataclass(frozen=True)
 class TypedSpec:
     """How one JSON landing table becomes a typed table."""
@@ -127,8 +111,10 @@ def decode_with_reason(
     JSON that is not an object is labelled unparseable.
     """
     spec = TYPED_SPECS[table]
-    rows = current_paired_rows(landing, table, start, end, precise=precise)
-    return decode_fields(rows, fields or spec.fields, spec.keep)
+    rows = with_names_values(landing.where(day_between(start, end)), precise=precise)
+    decoded = decode_fields(rows, fields or spec.fields, [*dict.fromkeys([*spec.key, *spec.keep]), "ingest_seq"])
+    current = latest_per_key(by_session(decoded) if "session_id" in spec.key else decoded, spec.key)
+    return current.drop("ingest_seq")
 
 
 def typed_table(landing: DataFrame, table: str, start=None, end=None, fields: Sequence | None = None) -> DataFrame:
@@ -175,7 +161,7 @@ def parse_envelope(df: DataFrame) -> DataFrame:
         m["dimensions"].alias("meta_dimensions"),
         m["metrics"].alias("meta_metrics"),
         d["dimensions"].alias("data_dimensions"),
-        d["metrics"][0]["values"].alias("data_metric_values"),
+        F.get(d["metrics"], 0)["values"].alias("data_metric_values"),
     )
 
 

@@ -10,6 +10,8 @@ from the written copy rather than from the raw inputs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from stagecast.plans.run import FunnelRun
 from stagecast.session import run_dir
 from stagecast.sources import report_pages as pages
 from stagecast.sources.store import keyed_upsert, latest_per_key, refresh, snapshot
-from stagecast.sources.tables import Tables, as_date
+from stagecast.sources.tables import Tables, as_date, day_between
 
 SCORES = list(specs.OUTPUT_STAGES)
 
@@ -42,11 +44,11 @@ def landing_columns(table: str) -> list:
         ],
         "session_index": [
             "client_id", "day_of_data_capture", "session_id",
-            F.when(detail.rlike(r"^[+-]?[0-9]+$"), detail.try_cast("int")).alias("session_index"),
+            F.when(detail.rlike(r"^[+-]?[0-9]+\z"), detail.try_cast("int")).alias("session_index"),
             "ingest_seq",
         ],
     }
-    return columns[table]
+    return [*columns[table], *pages.WRITE_ORDER]
 
 
 def _output(spark: SparkSession, out: str | None, name: str) -> str:
@@ -72,21 +74,20 @@ def land_records(spark: SparkSession, records: DataFrame, out: str) -> DataFrame
     batch = spark.read.parquet(staged)
     current = keyed_upsert(
         spark,
-        batch.withColumn("_order", F.struct("ingest_seq", "page_id")),
+        batch,
         f"{out}/records",
         ["report_type", "client_id", "day_of_data_capture", "_k_session", "_k_detail"],
-        order="_order",
+        order=pages.WRITE_ORDER,
     )
     for report_type, table in specs.LANDING_TABLE.items():
         rows = batch.where(F.col("report_type") == report_type).select(*landing_columns(table))
-        keyed_upsert(spark, rows, f"{out}/{table}", specs.LANDING_KEYS[table])
-    return current.drop("_order")
+        keyed_upsert(spark, rows, f"{out}/{table}", specs.LANDING_KEYS[table], order=pages.WRITE_ORDER)
+    return current
 
 
 def write_quarantine(pages_df: DataFrame, path: str) -> None:
-    """Record unparseable pages (page id, type, day, reason); rewrites are idempotent by page id."""
-    bad = pages.quarantined_pages(pages_df)
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_of_data_capture").parquet(path)
+    """Add pages that can't be read (page id, type, day, reason) to those already recorded, once per page id."""
+    keyed_upsert(pages_df.sparkSession, pages.quarantined_pages(pages_df), path, ["page_id", "day_of_data_capture"], order="reason")
 
 
 def daily_ingest(spark: SparkSession, base: str, day=None, out: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def decode_typed_tables(spark: SparkSession, base: str, as_of=None, out: str | N
     run = FunnelRun(spark, base, as_of, materialize=True)
     out = _output(spark, out, "typed")
     start, end = run.lookback
-    summaries = []
+    summaries, bad = [], []
     for table in ("users", "sessions", "hits", "product_info"):
         decoded = decode.decode_with_reason(run.tables[table], table, start, end)
         decoded_path = f"{out}/_decoded/{table}"
@@ -117,13 +118,15 @@ def decode_typed_tables(spark: SparkSession, base: str, as_of=None, out: str | N
         written = spark.read.parquet(decoded_path)
         typed = written.where(F.col("reason").isNull()).drop("reason")
         refresh(typed, f"{out}/{decode.TYPED_NAMES[table]}", partition_by="day_of_data_capture")
-        decode.quarantine_rows(written, table).write.mode("append").parquet(f"{out}/quarantine")
+        bad.append(decode.quarantine_rows(written, table))
         summaries.append(
             written.agg(
                 F.count_if(F.col("reason").isNull()).alias("typed_rows"),
                 F.count_if(F.col("reason").isNotNull()).alias("bad_rows"),
             ).select(F.lit(table).alias("source_table"), "typed_rows", "bad_rows")
         )
+    # Replaced as a whole, like the typed tables, so a rerun lists each bad row once.
+    refresh(reduce(DataFrame.unionByName, bad), f"{out}/quarantine")
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
@@ -222,73 +225,91 @@ def serve_lookups(spark: SparkSession, base: str, out: str | None = None) -> Dat
     t = Tables(spark, base)
     out = _output(spark, out, "lookups")
     answered, log = serve_requests(t["requests"], t["prediction_store"])
-    # Keyed by client and request time (and request id), so answering the same batch again
-    # leaves the log unchanged.
-    keyed_upsert(
-        spark,
-        log.withColumn("day_of_data_capture", F.to_date("tstamp")),
-        f"{out}/access_log",
-        ["client_id", "tstamp", "request_id"],
-        order="request_id",
-    )
+    append_access_log(spark, log, f"{out}/access_log")
     answered.write.mode("overwrite").parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")
 
 
 def table_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Refresh a derived layer twice and show no stale rows remain; stored predictions are kept.
+    """Replace the four typed tables of the lookback, so nothing of an earlier run is left; stored predictions stay.
 
-    The typed session table is replaced wholesale (a rerun cannot leave rows
-    of an earlier run behind), while the prediction table is only upserted.
+    Returns how many rows and visitors each refreshed table and the predictions have.
     """
     run = FunnelRun(spark, base)
     out = _output(spark, out, "refresh")
-    path = f"{out}/session_features"
-    earlier = decode.typed_table(run.tables["sessions"], "sessions", run.as_of - dt.timedelta(days=7), run.as_of)
-    refresh(earlier, path, "day_of_data_capture")
-    refresh(run.session_features, path, "day_of_data_capture")
-    typed = spark.read.parquet(path)
-    store = run.tables["prediction_store"]
-    kept = publish(spark, store, None, None, out)
-    return _summary({"session_features": typed, "predictions": kept})
-
-
-def backfill(spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None) -> DataFrame:
-    """Score each day of the prediction window in date order, as day-by-day runs would.
-
-    Decoding does not depend on the as-of day, only the lookback filter
-    does, so the four typed tables are decoded once for the whole range and
-    written to the run folder.  Each day then conforms, builds features and
-    scores from its own slice; predictions are upserted by client after each
-    day and every day gets its statistics row.  Returns the statistics of
-    all days.
+    layer = {
+        "user_features": run.user_features,
+        "session_features": run.session_features,
+        "hit_features": run.hit_features,
+        "product_features": run.product_features,
+    }
+    for name, df in layer.items():
+        refresh(df, f"{out}/{name}", "day_of_data_capture")
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in layer}
+    return _summary(written | {"predictions": publish(spark, run.tables["prediction_store"], None, None, out)})
+
+
+def append_access_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Add log rows to the access log by client, time and request, so a batch that is answered again adds nothing."""
+    dated = log.withColumn("day_of_data_capture", F.to_date("tstamp"))
+    return keyed_upsert(spark, dated, path, ["client_id", "tstamp", "request_id"], order="request_id").drop("day_of_data_capture")
+
+
+def access_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Log every valid lookup in the access log: unrounded scores, or six -1 values on a miss. Returns the log."""
+    t = Tables(spark, base)
+    looked = audience.lookup_predictions(t["requests"], t["prediction_store"])
+    return append_access_log(spark, audience.access_log_rows(looked), f"{_output(spark, out, 'lookups')}/access_log")
+
+
+def _land_new_days(spark: SparkSession, tables: Tables, start: dt.date, end: dt.date, out: str) -> Tables:
+    """Ingest the report pages of ``[start, end]`` whose day is not landed yet; returns the tables with their rows."""
+    landed = tables["users"].select("day_of_data_capture").distinct()
+    new = tables["report_pages"].where(day_between(start, end)).join(landed, "day_of_data_capture", "left_anti")
+    if new.isEmpty():
+        return tables
+    new = new.select(tables["report_pages"].columns)
+    write_quarantine(new, f"{out}/landing/quarantine_pages")
+    land_records(spark, pages.landing_records(pages.flatten_pages(new)), f"{out}/landing")
+    return tables.with_rows({t: spark.read.parquet(f"{out}/landing/{t}") for t in specs.LANDING_TABLE.values()})
+
+
+def backfill(
+    spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None, at_once: int = 8
+) -> DataFrame:
+    """Ingest and score each day of the prediction window, as day-by-day runs would; returns the statistics of all days.
+
+    The window ends with the newest day that is landed or has report pages.  Days
+    without landed rows are ingested first.  Decoding does not depend on
+    the as-of day, only the lookback filter does, so the four typed tables are
+    decoded once for the whole range.  A day's scores don't depend on those of
+    other days either, so ``at_once`` days are scored side by side; then
+    the store takes each visitor's newest prediction, which is what publishing the days in order leaves.
     """
-    probe = FunnelRun(spark, base)
-    settings = probe.settings
-    today = as_date(today) if today else probe.as_of + dt.timedelta(days=1)
-    days = days or settings.prediction_days
+    tables = Tables(spark, base)
+    settings = FunnelRun(spark, base, tables=tables).settings
+    if today is None:
+        newest = [tables[t].agg(F.max("day_of_data_capture")).first()[0] for t in ("users", "report_pages")]
+        today = max(day for day in newest if day) + dt.timedelta(days=1)
+    today, days = as_date(today), days or settings.prediction_days
     out = _output(spark, out, "backfill")
-    first = today - dt.timedelta(days=days)
+    first, end = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
+    tables = _land_new_days(spark, tables, first, end, out)
     start = first - dt.timedelta(days=settings.prediction_days)
-    end = today - dt.timedelta(days=1)
     typed = {}
     for table, name in decode.TYPED_NAMES.items():
-        if table == "product_info":
-            df = decode.typed_table(probe.tables[table], table, start, end).select(
-                "client_id", "day_of_data_capture", "session_id", "date_hour_minute", "product_name",
-                *specs.PRODUCT_METRICS,
-            )
-        else:
-            df = decode.typed_table(probe.tables[table], table, start, end)
-        df.write.mode("overwrite").parquet(f"{out}/_typed/{name}")
+        refresh(decode.typed_table(tables[table], table, start, end), f"{out}/_typed/{name}")
         typed[name] = spark.read.parquet(f"{out}/_typed/{name}")
-    store = probe.tables["prediction_store"]
-    for offset in range(days, 0, -1):
-        as_of = today - dt.timedelta(days=offset)
-        run = FunnelRun(spark, base, as_of, settings=settings, materialize=True, typed=typed)
-        preds_path = f"{out}/_scored/{as_of.isoformat()}"
-        refresh(run.predictions(), preds_path)
-        preds = spark.read.parquet(preds_path)
-        stats = scoring.day_stats(preds, as_of, settings.stage_threshold)
-        store = publish(spark, store, preds, stats, out)
+
+    def score(as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+        run = FunnelRun(spark, base, as_of, settings=settings, materialize=True, typed=typed, tables=tables)
+        path = f"{out}/_scored/{as_of.isoformat()}"
+        refresh(run.predictions(), path)
+        scores = spark.read.parquet(path)
+        return scores, scoring.day_stats(scores, as_of, settings.stage_threshold)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        scored = list(pool.map(score, [first + dt.timedelta(days=i) for i in range(days)]))
+    predictions, stats = (reduce(DataFrame.unionByName, parts) for parts in zip(*scored))
+    publish(spark, tables["prediction_store"], predictions, stats, out)
     return spark.read.parquet(f"{out}/prediction_stats").drop("day_of_data_capture", "written_at")

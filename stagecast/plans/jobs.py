@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -359,15 +360,22 @@ def complete_clients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_complete_clients(spark: SparkSession, base: str) -> DataFrame:
-    """Row and visitor counts of each consistent table after the complete-visitor restriction."""
-    tables = _staged_run(spark, base).consistent.as_dict()
-    out = None
-    for name, df in tables.items():
-        summary = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("client_id").alias("clients")).select(
-            F.lit(name).alias("table"), "rows", "clients"
-        )
-        out = summary if out is None else out.unionByName(summary)
-    return out
+    """Users, brands, sessions, hits and stages of the visitors that every table has.
+
+    One row per row of a table, with the table's name and its columns; columns
+    that a table lacks are null.
+    """
+    run = _staged_run(spark, base)
+    consistent = run.consistent
+    tables = {
+        "users": consistent.users.drop("mobile_device_branding"),
+        "brands": consistent.users.select("client_id", "mobile_device_branding"),
+        "sessions": consistent.sessions,
+        "hits": consistent.hits,
+        "stages": consistent.stages,
+    }
+    named = [df.select(F.lit(name).alias("table"), "*") for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def stage_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -445,14 +453,26 @@ def model_input(spark: SparkSession, base: str) -> DataFrame:
     return _staged_run(spark, base).model_input()
 
 
+def _visitor_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Session vectors and stage one-hots of every visitor with complete sessions, in session-id order, without the hits."""
+    rows = _staged_run(spark, base).session_rows
+    session = F.struct("session_id", "session_vec", "stage_vec")
+    ordered = rows.groupBy("client_id").agg(F.array_sort(F.collect_list(session)).alias("_s"))
+    return ordered.select(
+        "client_id",
+        F.transform("_s", lambda x: x["session_vec"]).alias("sessions_features"),
+        F.transform("_s", lambda x: x["stage_vec"]).alias("shopping_stages"),
+    )
+
+
 def session_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Each visitor's session vectors in session-id order."""
-    return model_input(spark, base).select("client_id", "sessions_features")
+    return _visitor_vectors(spark, base).select("client_id", "sessions_features")
 
 
 def hit_tensor(spark: SparkSession, base: str) -> DataFrame:
     """Each visitor's hit lists in session order, padded to its longest session."""
-    return model_input(spark, base).select("client_id", "hits_features")
+    return pad_sequences(spark, base).select("client_id", "hits_features")
 
 
 def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -468,7 +488,7 @@ def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_session_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Session vectors and stage one-hots shifted one session later, zeros first."""
-    return features.previous_session_inputs(model_input(spark, base))
+    return features.previous_session_inputs(_visitor_vectors(spark, base))
 
 
 # ----------------------------------------------------------------------------- scoring
@@ -544,12 +564,6 @@ def prediction_responses(spark: SparkSession, base: str) -> DataFrame:
     return audience.responses(looked).select("request_id", "status", "message", "prediction_date", *SCORES)
 
 
-def access_log(spark: SparkSession, base: str) -> DataFrame:
-    """One log row per valid request: unrounded scores, or six -1 values on a miss."""
-    looked = audience.lookup_predictions(_requests(spark, base), _store(spark, base))
-    return audience.access_log_rows(looked)
-
-
 def best_stage(spark: SparkSession, base: str) -> DataFrame:
     """Each stored prediction's most likely stage above the threshold, on rounded scores, or n/a."""
     return audience.best_stages(_store(spark, base))

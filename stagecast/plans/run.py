@@ -46,10 +46,11 @@ class FunnelRun:
         settings: RunSettings | None = None,
         materialize: bool = False,
         typed: dict[str, DataFrame] | None = None,
+        tables: Tables | None = None,
     ):
         self.spark = spark
         self.base = base
-        self.tables = Tables(spark, base)
+        self.tables = tables or Tables(spark, base)
         self._as_of = as_of
         self._settings = settings
         self.materialize = materialize

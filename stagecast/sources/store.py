@@ -71,9 +71,9 @@ def keyed_upsert(
     schema = new_rows.schema
     if _exists(spark, path):
         current = spark.read.schema(schema).parquet(path).select(*new_rows.columns)
-        touched = new_rows.select(partition_by).distinct()
-        # The touched-day list is one row per day, small by construction.
-        current = current.join(F.broadcast(touched), partition_by, "left_semi")
+        # One value per day, as literals, so that the scan opens only these partitions.
+        touched = [row[0] for row in new_rows.select(partition_by).distinct().collect()]
+        current = current.where(F.col(partition_by).isin(touched))
         merged = latest_per_key(current.unionByName(new_rows), key, order)
     else:
         merged = latest_per_key(new_rows, key, order)

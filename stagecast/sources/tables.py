@@ -110,3 +110,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
+
+    def with_rows(self, added: dict[str, DataFrame]) -> Tables:
+        """The same tables with more rows in some of them."""
+        more = Tables(self.spark, self.base)
+        more._cache = {name: self[name].unionByName(rows.select(self[name].columns)) for name, rows in added.items()}
+        return more

@@ -208,4 +208,4 @@ NO_PREDICTION_MESSAGE = "No associated predictions found for that ID."
 VALID_CLIENT_ID_PATTERN = r"^[a-zA-Z0-9.]+\n?\z"
 
 # A decimal number as the decoder accepts it; 'NaN' counts as a number.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^NaN\z"

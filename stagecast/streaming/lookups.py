@@ -1,17 +1,19 @@
 """Prediction lookups as a Structured Streaming query against the stored predictions.
 
-Requests arrive as a file stream; the stored predictions are a static table
-joined to each micro-batch (a stream-static left join).  Responses are
-upserted by request id and access-log rows are written per batch id, so a
-batch replayed after a restart overwrites its own output instead of doubling
-it.
+Requests arrive as a file stream; each micro-batch is joined to the predictions
+stored by then.  Responses are written per batch id and read back once per request, and the
+access log is upserted by client, time and request, so neither a batch replayed after a restart
+nor a request delivered twice doubles anything.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagecast.operators import audience
+from stagecast.plans.daily import append_access_log
 from stagecast.session import run_dir
 from stagecast.sources.store import latest_per_key
 from stagecast.sources.tables import SCHEMAS, read_table
@@ -21,20 +23,23 @@ RESPONSE_COLUMNS = [
 ]
 
 
-def start_lookups(spark: SparkSession, requests: DataFrame, store: DataFrame, out: str, checkpoint: str,
+def start_lookups(spark: SparkSession, requests: DataFrame, read_store: Callable[[], DataFrame], out: str, checkpoint: str,
                   available_now: bool = True):
-    """Start the lookup query; writes ``responses`` and ``access_log`` under ``out``."""
-    looked = audience.lookup_predictions(requests, store)
+    """Start the lookup query; writes ``responses`` and ``access_log`` under ``out``.
+
+    ``read_store`` opens the stored predictions anew for every micro-batch, so
+    predictions published meanwhile are used.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        audience.responses(batch).select(*RESPONSE_COLUMNS).write.mode("overwrite").parquet(
+        looked = audience.lookup_predictions(batch, read_store()).persist()
+        audience.responses(looked).select(*RESPONSE_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/responses/batch_id={batch_id}"
         )
-        audience.access_log_rows(batch).write.mode("overwrite").parquet(f"{out}/access_log/batch_id={batch_id}")
-        batch.unpersist()
+        append_access_log(batch.sparkSession, audience.access_log_rows(looked), f"{out}/access_log")
+        looked.unpersist()
 
-    writer = looked.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -55,7 +60,6 @@ def streaming_lookups(spark: SparkSession, base: str, out: str | None = None) ->
     requests = (
         spark.readStream.schema(SCHEMAS["requests"]).option("pathGlobFilter", "requests.parquet").parquet(base)
     )
-    store = read_table(spark, base, "prediction_store")
-    query = start_lookups(spark, requests, store, out, f"{out}/_checkpoint")
+    query = start_lookups(spark, requests, lambda: read_table(spark, base, "prediction_store"), out, f"{out}/_checkpoint")
     query.awaitTermination()
     return written_responses(spark, out)

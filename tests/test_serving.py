@@ -81,7 +81,7 @@ def test_streaming_lookups_over_batches_restart_and_redelivery(spark, scratch_di
 
     def run():
         stream = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", 1).parquet(feed)
-        lookups.start_lookups(spark, stream, store, out, checkpoint).awaitTermination()
+        lookups.start_lookups(spark, stream, lambda: store, out, checkpoint).awaitTermination()
 
     deliver(0, "a.parquet")
     run()
