@@ -223,19 +223,33 @@ class Tokenizer:
                 codecs.append(Codec(*shared.value))
             return codecs[0]
 
+        def ids_of(texts: pa.Array) -> pa.ListArray:
+            ids, bounds = codec().encode([t or "" for t in texts.to_pylist()])
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+
+        def texts_of_ids(ids: pa.Array) -> pa.Array:
+            return pa.array([codec().decode(own or []) for own in ids.to_pylist()], pa.string())
+
+        def by_parts(work, column: pa.Array) -> pa.Array:
+            return pa.concat_arrays([work(column[i : i + 256]) for i in range(0, max(1, len(column)), 256)])
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = ids_of(texts)
+            return pa.StructArray.from_arrays([ids, texts_of_ids(ids)], ["piece_ids", "text"])
+
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            parts = []
-            for i in range(0, max(1, len(texts)), 256):
-                ids, bounds = codec().encode([t or "" for t in texts[i : i + 256].to_pylist()])
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
-            return pa.concat_arrays(parts)
+            return by_parts(ids_of, texts)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return pa.array([codec().decode(own.values.to_pylist() if own.is_valid else []) for own in ids], pa.string())
+            return by_parts(texts_of_ids, ids)
+
+        @F.arrow_udf("struct<piece_ids:array<int>,text:string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            return by_parts(both, texts)
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Piece ids of a text column; none for null and empty texts."""
@@ -244,3 +258,7 @@ class Tokenizer:
     def decode(self, ids: Column) -> Column:
         """The texts of a column of piece ids; an empty text for null and for no ids."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``piece_ids`` of a text column and the ``text`` that they decode to, in one pass that encodes once."""
+        return self._round_trip(text)

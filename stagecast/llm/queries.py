@@ -73,9 +73,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text again."""
     tokenizer = pieces.Tokenizer(spark, piece_model())
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    docs = docs.withColumn("piece_ids", tokenizer.encode(F.col("text")))
-    restored = tokenizer.decode(F.col("piece_ids")) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", restored.alias("restored"))
+    coded = docs.withColumn("coded", tokenizer.round_trip(F.col("text")))
+    restored = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", F.size("coded.piece_ids").alias("n_pieces"), "coded.piece_ids", restored.alias("restored"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Fixtures of the text operators: the session is that of the parent folder."""
