@@ -53,8 +53,8 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text as piece ids and put the text that they decode to in its place; a null becomes an empty text."""
     tokenizer = pieces.Tokenizer(spark, queries.piece_model())
     rest = [f"record.`{c}`" for c in docs.columns if c not in ("text", "piece_ids")]
-    ids = _records(docs).withColumn("piece_ids", tokenizer.encode(F.col("record.text")))
-    return ids.select(*rest, tokenizer.decode(F.col("piece_ids")).alias("text"), "piece_ids")
+    coded = _records(docs).withColumn("coded", tokenizer.round_trip(F.col("record.text")))
+    return coded.select(*rest, "coded.text", "coded.piece_ids")
 
 
 STAGES = [
