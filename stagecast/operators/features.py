@@ -9,6 +9,8 @@ projections of the same array and cannot fall out of step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,39 +56,46 @@ def cohort_inputs(users: DataFrame, sessions: DataFrame) -> DataFrame:
     return users.select("client_id", "mobile_device_branding", "browser").join(totals, "client_id", "inner")
 
 
-def cohort_ratios(per_client: DataFrame, by: str, prefix: str) -> DataFrame:
-    """Revenue per transaction and transactions per visitor of each cohort."""
-    agg = per_client.groupBy(by).agg(
+def cohort_ratios(per_client: DataFrame, by: str, prefix: str, within: Sequence[str] = ()) -> DataFrame:
+    """Revenue per transaction and transactions per visitor of each cohort.
+
+    ``within`` names columns that keep populations apart, such as an as-of day.
+    """
+    agg = per_client.groupBy(*within, by).agg(
         F.sum("transactions").alias("_tx"),
         F.sum("transaction_revenue").alias("_rev"),
         F.count(F.lit(1)).alias("_users"),
     )
     return agg.select(
+        *within,
         by,
         (F.col("_rev") / (F.col("_tx") + F.lit(specs.COHORT_EPSILON))).alias(f"{prefix}_revenue_per_transaction"),
         (F.col("_tx") / F.col("_users")).alias(f"{prefix}_transactions_per_user"),
     )
 
 
-def device_cohorts(per_client: DataFrame) -> DataFrame:
-    return cohort_ratios(per_client, "mobile_device_branding", "device")
+def device_cohorts(per_client: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return cohort_ratios(per_client, "mobile_device_branding", "device", within)
 
 
-def browser_cohorts(per_client: DataFrame) -> DataFrame:
-    return cohort_ratios(per_client, "browser", "browser")
+def browser_cohorts(per_client: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return cohort_ratios(per_client, "browser", "browser", within)
 
 
-def users_with_cohorts(users: DataFrame, sessions: DataFrame) -> DataFrame:
+def join_cohorts(users: DataFrame, per_client: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Attach both cohort ratio pairs; the browser join drops visitors with a null browser.
 
     Cohort tables have one row per brand or browser.  They are joined without
     a hint: adaptive execution broadcasts them once their measured size is
     below the broadcast threshold, and shuffles otherwise.
     """
-    per_client = cohort_inputs(users, sessions)
-    return users.join(device_cohorts(per_client), "mobile_device_branding", "inner").join(
-        browser_cohorts(per_client), "browser", "inner"
-    )
+    with_device = users.join(device_cohorts(per_client, within), [*within, "mobile_device_branding"], "inner")
+    return with_device.join(browser_cohorts(per_client, within), [*within, "browser"], "inner")
+
+
+def users_with_cohorts(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each visitor with the ratios of its brand's and its browser's cohort."""
+    return join_cohorts(users, cohort_inputs(users, sessions))
 
 
 def user_vectors(users_with_cohorts_df: DataFrame, bounds=specs.USER_BOUNDS) -> DataFrame:

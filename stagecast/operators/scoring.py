@@ -379,17 +379,20 @@ def session_stream_scores(embedded: DataFrame, user_vectors: DataFrame, model: M
     return ordered_rows.mapInArrow(lambda it: _score_stream(it, Model(**weights.value)), SCORE_SCHEMA)
 
 
-def active_clients(users: DataFrame, as_of) -> DataFrame:
-    """Visitors with a parseable typed user row on the as-of day (latest write per client and day)."""
-    from stagecast.sources.store import latest_per_key
-    from stagecast.sources.tables import as_date
-
-    day = users.where(F.col("day_of_data_capture") == F.lit(as_date(as_of)))
-    rows = latest_per_key(day, specs.LANDING_KEYS["users"])
+def active_days(users: DataFrame, start, end) -> DataFrame:
+    """The days in ``[start, end]`` on which each visitor has a parseable user row (latest write per client and day)."""
     from stagecast.functions.report_json import DATA_SCHEMA, parse_json, valid_json
+    from stagecast.sources.store import latest_per_key
+    from stagecast.sources.tables import day_between
 
+    rows = latest_per_key(users.where(day_between(start, end)), specs.LANDING_KEYS["users"])
     ok = valid_json(F.col("json_data"), parse_json(F.col("json_data"), DATA_SCHEMA))
-    return rows.where(ok).select("client_id").distinct()
+    return rows.where(ok).select("client_id", "day_of_data_capture").distinct()
+
+
+def active_clients(users: DataFrame, as_of) -> DataFrame:
+    """Visitors that are active on the as-of day."""
+    return active_days(users, as_of, as_of).select("client_id")
 
 
 def score_sessions(rows: DataFrame, user_vectors: DataFrame, model: Model, last_only: bool = False) -> DataFrame:

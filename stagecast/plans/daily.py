@@ -10,7 +10,7 @@ from the written copy rather than from the raw inputs.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stagecast import specs
 from stagecast.operators import audience, decode, scoring
+from stagecast.plans.day_range import predictions_by_day
 from stagecast.plans.run import FunnelRun
 from stagecast.session import run_dir
 from stagecast.sources import report_pages as pages
@@ -274,17 +275,13 @@ def _land_new_days(spark: SparkSession, tables: Tables, start: dt.date, end: dt.
     return tables.with_rows({t: spark.read.parquet(f"{out}/landing/{t}") for t in specs.LANDING_TABLE.values()})
 
 
-def backfill(
-    spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None, at_once: int = 8
-) -> DataFrame:
+def backfill(spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None) -> DataFrame:
     """Ingest and score each day of the prediction window, as day-by-day runs would; returns the statistics of all days.
 
     The window ends with the newest day that is landed or has report pages.  Days
-    without landed rows are ingested first.  Decoding does not depend on
-    the as-of day, only the lookback filter does, so the four typed tables are
-    decoded once for the whole range.  A day's scores don't depend on those of
-    other days either, so ``at_once`` days are scored side by side; then
-    the store takes each visitor's newest prediction, which is what publishing the days in order leaves.
+    without landed rows are ingested first.  Then all days are decoded, made
+    consistent and scored together (see ``day_range``), and the store takes each
+    visitor's newest prediction, which is what publishing the days in order leaves.
     """
     tables = Tables(spark, base)
     settings = FunnelRun(spark, base, tables=tables).settings
@@ -293,23 +290,19 @@ def backfill(
         today = max(day for day in newest if day) + dt.timedelta(days=1)
     today, days = as_date(today), days or settings.prediction_days
     out = _output(spark, out, "backfill")
-    first, end = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
-    tables = _land_new_days(spark, tables, first, end, out)
+    first, last = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
+    tables = _land_new_days(spark, tables, first, last, out)
     start = first - dt.timedelta(days=settings.prediction_days)
     typed = {}
     for table, name in decode.TYPED_NAMES.items():
-        refresh(decode.typed_table(tables[table], table, start, end), f"{out}/_typed/{name}")
+        refresh(decode.typed_table(tables[table], table, start, last), f"{out}/_typed/{name}")
         typed[name] = spark.read.parquet(f"{out}/_typed/{name}")
 
-    def score(as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-        run = FunnelRun(spark, base, as_of, settings=settings, materialize=True, typed=typed, tables=tables)
-        path = f"{out}/_scored/{as_of.isoformat()}"
-        refresh(run.predictions(), path)
-        scores = spark.read.parquet(path)
-        return scores, scoring.day_stats(scores, as_of, settings.stage_threshold)
-
-    with ThreadPoolExecutor(at_once) as pool:
-        scored = list(pool.map(score, [first + dt.timedelta(days=i) for i in range(days)]))
-    predictions, stats = (reduce(DataFrame.unionByName, parts) for parts in zip(*scored))
+    whole = replace(settings, prediction_days=(last - start).days)
+    run = FunnelRun(spark, base, last, settings=whole, materialize=True, typed=typed, tables=tables)
+    refresh(predictions_by_day(run, first, settings.prediction_days), f"{out}/_scored")
+    predictions = spark.read.parquet(f"{out}/_scored")
+    window = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("prediction_date"))
+    stats = window.join(scoring.prediction_stats(predictions, settings.stage_threshold), "prediction_date", "left").fillna(0)
     publish(spark, tables["prediction_store"], predictions, stats, out)
     return spark.read.parquet(f"{out}/prediction_stats").drop("day_of_data_capture", "written_at")

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stagecast.operators import scoring
+from stagecast import specs
 from stagecast.plans import daily
 from stagecast.plans.run import FunnelRun
 from stagecast.sources import report_pages as pages
@@ -75,14 +75,20 @@ def test_typed_reports_keep_one_row_per_key(spark, report):
 
 
 def test_backfill_equals_day_by_day_runs(spark, scratch_dir):
-    base = data_dir("sf0.001")
-    stats = {r["prediction_date"]: r for r in daily.backfill(spark, base, days=2, out=scratch_dir).collect()}
-    today = FunnelRun(spark, base).as_of
-    for offset in (0, 1):
-        day = today - dt.timedelta(days=offset)
-        preds = FunnelRun(spark, base, day).predictions()
-        expected = scoring.day_stats(preds, day).collect()[0]
-        assert stats[day].asDict() == expected.asDict()
+    base = data_dir("sf0.01")
+    newest = FunnelRun(spark, base).as_of
+    result = daily.backfill(spark, base, today=newest + dt.timedelta(days=1), days=20, out=scratch_dir).collect()
+    stats = {r["prediction_date"]: r.asDict() for r in result}
+    assert sorted(stats) == [newest - dt.timedelta(days=n) for n in range(19, -1, -1)]
+    scored = spark.read.parquet(os.path.join(scratch_dir, "_scored"))
+    for day in (newest, newest - dt.timedelta(days=17)):
+        expected = {r["client_id"]: r for r in FunnelRun(spark, base, day, materialize=True).predictions().collect()}
+        got = {r["client_id"]: r for r in scored.where(F.col("prediction_date") == day).collect()}
+        assert got.keys() == expected.keys() and got
+        assert stats[day]["total_predictions"] == len(got)
+        for client, row in got.items():
+            assert [row[s] for s in specs.OUTPUT_STAGES] == pytest.approx([expected[client][s] for s in specs.OUTPUT_STAGES])
+            assert row["prediction_date"] == day
 
 
 def test_stream_in_many_batches_with_restart_and_redelivery(spark, scratch_dir):
