@@ -86,13 +86,13 @@ def access_log_rows(looked_up: DataFrame, id_col: str = "client_id") -> DataFram
 def best_stage(scores: list[Column], threshold: float = specs.DEFAULT_THRESHOLD, names=SCORES) -> Column:
     """Struct (stage, score): the highest score strictly above the threshold, earlier stage on ties.
 
-    Stage is 'n/a' and score null when no score exceeds the threshold.
+    Stage is 'n/a' and score null when no score exceeds the threshold; NaN exceeds nothing.
     """
     candidates = F.array(
         *[F.struct(s.alias("score"), F.lit(-i).alias("neg_pos"), F.lit(n).alias("stage")) for i, (s, n) in
           enumerate(zip(scores, names))]
     )
-    above = F.filter(candidates, lambda x: x["score"] > F.lit(threshold))
+    above = F.filter(candidates, lambda x: (x["score"] > F.lit(threshold)) & ~F.isnan(x["score"]))
     top = F.array_max(above)
     return F.struct(
         F.coalesce(top["stage"], F.lit("n/a")).alias("stage"),

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -411,17 +411,21 @@ def predictions(rows: DataFrame, user_vectors: DataFrame, model: Model, as_of) -
     )
 
 
+def _above(threshold: float) -> list[Column]:
+    """Per stage, how many scores are strictly above the threshold; NaN is above nothing."""
+    return [F.count_if((F.col(s) > F.lit(threshold)) & ~F.isnan(s)).alias(s) for s in specs.OUTPUT_STAGES]
+
+
 def prediction_stats(preds: DataFrame, threshold: float = specs.DEFAULT_THRESHOLD) -> DataFrame:
     """Per prediction day: total rows and, per stage, rows strictly above the threshold."""
-    counts = [F.count_if(F.col(s) > F.lit(threshold)).alias(s) for s in specs.OUTPUT_STAGES]
-    return preds.groupBy("prediction_date").agg(F.count(F.lit(1)).alias("total_predictions"), *counts)
+    return preds.groupBy("prediction_date").agg(F.count(F.lit(1)).alias("total_predictions"), *_above(threshold))
 
 
 def day_stats(preds: DataFrame, day, threshold: float = specs.DEFAULT_THRESHOLD) -> DataFrame:
     """The statistics row of one day; a day without predictions gives zeros."""
     from stagecast.sources.tables import as_date
 
-    counts = [F.count_if(F.col(s) > F.lit(threshold)).alias(s) for s in specs.OUTPUT_STAGES]
-    return preds.where(F.col("prediction_date") == F.lit(as_date(day))).agg(
-        F.count(F.lit(1)).alias("total_predictions"), *counts
-    ).select(F.lit(as_date(day)).alias("prediction_date"), "total_predictions", *specs.OUTPUT_STAGES)
+    counts = preds.where(F.col("prediction_date") == F.lit(as_date(day))).agg(
+        F.count(F.lit(1)).alias("total_predictions"), *_above(threshold)
+    )
+    return counts.select(F.lit(as_date(day)).alias("prediction_date"), "total_predictions", *specs.OUTPUT_STAGES)

@@ -1,11 +1,13 @@
 """Batched, streamed scoring equals a plain per-visitor loop, whatever the batch size."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stagecast import specs
-from stagecast.operators import scoring
+from stagecast.operators import audience, scoring
 from stagecast.plans.run import FunnelRun
 from conftest import data_dir
 
@@ -79,3 +81,13 @@ def test_invalid_weight_versions_are_rejected(spark):
         scoring.load_model(weights, "bad")
     with pytest.raises(ValueError):
         scoring.load_model(weights, "missing")
+
+
+def test_a_nan_score_is_above_no_threshold(spark):
+    scores = [float("nan"), 0.7, 0.5, None, 0.9, float("nan")]
+    schema = "client_id string, prediction_date date, " + ", ".join(f"{s} double" for s in specs.OUTPUT_STAGES)
+    preds = spark.createDataFrame([("GA1.1", dt.date(2025, 4, 30), *scores)], schema)
+    counts = scoring.prediction_stats(preds).collect()[0]
+    assert [counts[s] for s in specs.OUTPUT_STAGES] == [0, 1, 0, 0, 1, 0]
+    best = audience.best_stages(preds).collect()[0]
+    assert (best["best_stage"], best["best_score"]) == (specs.OUTPUT_STAGES[4], 0.9)
