@@ -57,23 +57,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(
-    texts: DataFrame, text: str = "text", language: str = "lang", max_texts: int = 20_000, least_share: float = 0.005
+    texts: DataFrame, text: str = "text", language: str = "lang", max_texts: int = 20_000, least_texts: int = 5
 ) -> Model:
-    """Learn the languages that are declared on at least ``least_share`` of the labelled texts.
+    """Learn every language that is declared on at least ``least_texts`` texts, however large the corpus.
 
-    It uses all labelled texts, or about ``max_texts`` picked by a hash of the
+    It uses all texts of a language, or about ``max_texts`` picked by a hash of the
     text if there are more.  A wrong label now and then does no harm.  Without any
     labelled text only the unknown language is left.
     """
     labelled = texts.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     labelled = labelled.where("language IS NOT NULL AND text IS NOT NULL")
     declared = labelled.groupBy("language").count()
-    everything = declared.agg(F.sum("count")).first()[0] or 0
-    common = declared.where(F.col("count") >= max(1, least_share * everything)).orderBy("language").collect()
-    languages = [row.language for row in common if row.language.strip()]
+    learnt = declared.where(F.col("count") >= least_texts).orderBy("language").collect()
+    languages = [row.language for row in learnt if row.language.strip()]
     picked = labelled.where(F.col("language").isin(languages))
-    if everything > max_texts:
-        picked = picked.where(F.shiftrightunsigned(F.xxhash64("text"), 12) < int(2**52 * max_texts / everything))
+    large = {row.language: int(2**52 * max_texts / row["count"]) for row in learnt if row["count"] > max_texts}
+    if large:
+        limit = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("language")]
+        picked = picked.where(F.shiftrightunsigned(F.xxhash64("text"), 12) < F.coalesce(limit, F.lit(2**52)))
     counts = np.zeros((len(languages) + 1, BUCKETS))
     sums = picked.mapInArrow(_count, "language string, triple long, n long")
     for row in sums.groupBy("language", "triple").agg(F.sum("n").alias("n")).toLocalIterator():  # at most BUCKETS a language

@@ -161,3 +161,13 @@ def test_test_items_are_found_by_exact_containment(spark):
 
 def test_checksum_of_an_empty_text_is_that_of_no_bytes(spark):
     assert spark.range(1).select(F.crc32(F.lit(""))).first()[0] == zlib.crc32(b"")
+
+
+def test_rare_languages_are_learnt_in_a_large_corpus(spark):
+    english = [(prose(i, 30), "en") for i in range(3000)]
+    greek = "ο γέρος και η θάλασσα δεν είναι μακριά από το μικρό σπίτι με τα κόκκινα παράθυρα "
+    texts = spark.createDataFrame(english + [(greek * (i + 1), "el") for i in range(8)], "text STRING, lang STRING")
+    model = language.fit(texts, max_texts=100)
+    assert model.languages == ["el", "en", language.UNKNOWN]
+    found = language.identify(texts.where("lang = 'el'"), model, declared=F.col("lang")).where(language.is_known())
+    assert [r.language for r in found.collect()] == ["el"] * 8
