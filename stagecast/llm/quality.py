@@ -101,22 +101,21 @@ _TALLY = pa.struct([("language", pa.string()), ("kind", pa.string()), ("item", p
 
 
 def language_references(
-    docs: DataFrame, text: str = "text", language: str = "lang", common: float = 0.002, least_share: float = 0.01
+    docs: DataFrame, text: str = "text", language: str = "lang", common: float = 0.002, least_words: int = 2_000
 ) -> dict[str, Reference]:
-    """References from all documents, for each declared language with at least ``least_share`` of the words.
+    """References from all documents, for each declared language with at least ``least_words`` words, however large the others are.
 
     Common words have over ``common`` of a language's words.  Each batch
     reports the words above an eighth of that share, so a sum is short by less
-    than an eighth of the limit and what reaches the driver is bounded: at most
-    1 / least_share languages with about 1 / common words each.
+    than an eighth of the limit and what reaches the driver is bounded: about
+    1 / common words for each language.
     """
     error = common / 8
     rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"), F.col(text).alias("text"))
     sums = rows.mapInArrow(partial(_tally, error=error), "language string, kind string, item string, n long")
     sums = stored(sums.groupBy("language", "kind", "item").agg(F.sum("n").alias("n")), "language-sums")
     totals = sums.where("kind = 'words' and n > 0")
-    everything = totals.agg(F.sum("n")).first()[0] or 0
-    large = {r.language: r.n for r in totals.where(F.col("n") >= least_share * everything).collect()}
+    large = {r.language: r.n for r in totals.where(F.col("n") >= least_words).collect()}
     if not large:
         return {}
     total = F.create_map(*chain.from_iterable((F.lit(k), F.lit(n)) for k, n in large.items()))[F.col("language")]
@@ -159,15 +158,16 @@ def judge(text: str, language: str | None, references: dict[str, Reference], lim
     """The counts of one text and the verdict on it, in the order of the report's fields.
 
     The text is held against its declared language and, if it is too far from that
-    one, against the others: a wrong declaration is no fault of the text.  The
-    distances are those from the nearest reference, null for texts that the first rules reject.
+    one, against the others: a wrong declaration is no fault of the text.  If the declared
+    language has no reference, only the first rules decide.  The distances are those from
+    the nearest reference, null for texts that were held against none.
     """
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
     repeats = repeated_words(words)
     failed = len(words) < limits.min_words or repeats > limits.max_repeat_share * len(words)
     nearest = None
-    if not failed:
+    if not failed and (not language or language in references):
         counts = Counter(text.lower().split())
         for name in sorted(references, key=lambda k: k != language):
             found = divergence(text, references[name], counts)

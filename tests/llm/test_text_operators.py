@@ -171,3 +171,19 @@ def test_rare_languages_are_learnt_in_a_large_corpus(spark):
     assert model.languages == ["el", "en", language.UNKNOWN]
     found = language.identify(texts.where("lang = 'el'"), model, declared=F.col("lang")).where(language.is_known())
     assert [r.language for r in found.collect()] == ["el"] * 8
+
+
+def test_quality_of_rare_languages(spark):
+    letters = "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"
+    draw = random.Random(4)
+    words = ["".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(40)]
+    arabic = [(1000 + i, " ".join(draw.choices(words, k=400)), "ar") for i in range(8)]
+    english = [(i, prose(i, 400), "en") for i in range(1000)]
+    lone = [(2000, " ".join(draw.choices(words, k=400)), "fa")]
+    docs = spark.createDataFrame(english + arabic + lone, "doc_id BIGINT, text STRING, lang STRING")
+    references = quality.language_references(docs)
+    assert sorted(references) == ["ar", "en"]
+    assert all(quality.judge(text, lang, references)[-1] for _, text, lang in arabic)
+    # A language without a reference of its own is not held against others.
+    assert quality.judge(lone[0][1], "fa", {"en": references["en"]})[-1]
+    assert not quality.judge("short", "fa", references)[-1]
