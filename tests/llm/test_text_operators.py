@@ -187,3 +187,53 @@ def test_quality_of_rare_languages(spark):
     # A language without a reference of its own is not held against others.
     assert quality.judge(lone[0][1], "fa", {"en": references["en"]})[-1]
     assert not quality.judge("short", "fa", references)[-1]
+
+
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.
+"""
+BSD_TEXT = """Copyright (c) 2020, A. Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", ";; ", "-- "])
+def test_wrapped_licence_texts(mark):
+    for text, licence, n in ((MIT_TEXT, "MIT", 4), (BSD_TEXT, "BSD-3-Clause", 5)):
+        found = licences.scan("".join(mark + line for line in text.splitlines(keepends=True)))
+        assert [(f.licence, len(f.sentences)) for f in found] == [(licence, n)]
+
+
+def test_licence_tags_and_hyphens():
+    said = {
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "# SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": "GPL-2.0-or-later OR BSD-3-Clause",
+        "Released under the 3-Clause BSD License.": "BSD-3-Clause",
+        "Licensed under the BSD 2‑Clause licence": "BSD-2-Clause",
+        "Licensed under the Apache License,\nVersion 2.0.": "Apache-2.0",
+    }
+    assert {text: [f.licence for f in licences.scan(text)] for text in said} == {k: [v] for k, v in said.items()}
+    # Statements on lines of their own stay apart.
+    lines = "Released under the MIT license\nLicensed under CC BY 4.0\nmore text"
+    assert [f.licence for f in licences.scan(lines)] == ["MIT", "CC-BY-4.0"]
