@@ -32,7 +32,9 @@ ASIDE_NAMES = re.compile(
     r"social|related|login|search|form|complementary|contentinfo|dialog)(?:$|[\s_-])",
     re.I,
 )
-# Elements that hold the main text.
+# Class names that tell what else a layout has, such as has-sidebar, say nothing about the element's own text.
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:(?:has|have|with|without|no)[_-]|content[_-]+sidebar|sidebar[_-]+content)\S*", re.I)
+# Elements that hold the main text, also inside a branch that declares something else.
 MAIN = ("article", "main")
 # Elements that end the block of text before them. Those that can't nest end an open one of their kind.
 BLOCKS = (
@@ -59,6 +61,11 @@ class Block(NamedTuple):
     text: str
 
 
+def _is_attached(open_: list[tuple[str, str, bool | None]]) -> bool:
+    """Whether an article here belongs to something else: a teaser in a menu or footer, or a comment below another article."""
+    return open_[-1][2] is False and any(tag == "article" or (tag in ASIDE and tag != "form") for tag, *_ in open_)
+
+
 def blocks(html: str) -> list[Block]:
     """The blocks of text of a page in order, with unclosed and crossed tags read as browsers do.
 
@@ -101,9 +108,9 @@ def blocks(html: str) -> list[Block]:
             close(tag, ENDED_BY[tag])
         names = " ".join(sorted(n.strip("\"'") for n in _NAMES.findall(token["attributes"] or "")))
         declared = open_[-1][2]
-        if tag in ASIDE or (names and tag not in ("html", "body") and ASIDE_NAMES.search(names)):
+        if tag in ASIDE or (names and tag not in ("html", "body", "main") and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))):
             declared = False
-        elif tag in MAIN and declared is None:
+        elif tag == "main" or (tag == "article" and not _is_attached(open_)):
             declared = True
         if tag not in VOID:
             open_.append((tag, f"{open_[-1][1]}/{tag}" + (f"[{names}]" if names else ""), declared))

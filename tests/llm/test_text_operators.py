@@ -237,3 +237,17 @@ def test_licence_tags_and_hyphens():
     # Statements on lines of their own stay apart.
     lines = "Released under the MIT license\nLicensed under CC BY 4.0\nmore text"
     assert [f.licence for f in licences.scan(lines)] == ["MIT", "CC-BY-4.0"]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "layout--with-header", "search", "social", "content-sidebar-wrap"])
+def test_articles_inside_named_branches_are_main_text(name):
+    page = f"<div class='{name}'><article><p>Story</p><div class=comments><article>Reply</article></div></article></div>"
+    assert [b.text for b in main_text.blocks(page) if b.declared] == ["Story"]
+    assert [b.declared for b in main_text.blocks(f"<div class='{name}'><main>Story</main></div>")] == [True]
+
+
+def test_layout_names_declare_nothing():
+    declared = lambda name: main_text.blocks(f"<div class='{name}'>Text</div>")[0].declared
+    assert declared("has-sidebar") is None and declared("row with-header") is None
+    assert declared("sidebar") is False and declared("sidebar no-print") is False
+    assert [b.declared for b in main_text.blocks("<aside><article>Teaser</article></aside>")] == [False]
