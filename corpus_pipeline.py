@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecast.llm import decontaminate, language, pieces, quality, queries, simhash
-from stagecast.llm.shared import stored
+from stagecast.llm.shared import free_name, stored
 
 
 def _records(docs: DataFrame) -> DataFrame:
@@ -36,11 +36,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Rows without an id can't be told apart and stay."""
-    found = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"), words=3, budget=3)
-    first = found.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    """Keep one document of each group of near duplicates: the one with the least id, or one without an id if none has any.
+
+    Different texts may share an id, so a row's key is its id and two hashes of its text. Rows with equal keys are copies.
+    """
+    key = free_name(docs, "row_key")
+    hashes = [F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("other_hash")]
+    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *hashes))
+    found = simhash.near_duplicates(keyed, id_column=key, words=3, budget=3)
+    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

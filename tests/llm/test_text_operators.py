@@ -7,6 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stagecast.llm import decontaminate, language, licences, main_text, pieces, quality, sharding, simhash, toxicity, url_rules
 
 WORDS = "the of and a river stone walks under bright quiet morning with seven old birds near harbour lights while nobody counts".split()
@@ -251,3 +252,12 @@ def test_layout_names_declare_nothing():
     assert declared("has-sidebar") is None and declared("row with-header") is None
     assert declared("sidebar") is False and declared("sidebar no-print") is False
     assert [b.declared for b in main_text.blocks("<aside><article>Teaser</article></aside>")] == [False]
+
+
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    rows = [(1, prose(1, 200)), (1, prose(2, 200)), (2, prose(2, 200)), (3, prose(3, 200)), (3, prose(3, 200))]
+    rows += [(None, prose(4, 200)), (None, prose(4, 200)), (None, prose(5, 200)), (None, prose(3, 200))]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    expected = [(1, prose(1, 200)), (1, prose(2, 200)), (3, prose(3, 200)), (None, prose(4, 200)), (None, prose(5, 200))]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
