@@ -263,23 +263,27 @@ def access_log(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     return append_access_log(spark, audience.access_log_rows(looked), f"{_output(spark, out, 'lookups')}/access_log")
 
 
-def _land_new_days(spark: SparkSession, tables: Tables, start: dt.date, end: dt.date, out: str) -> Tables:
-    """Ingest the report pages of ``[start, end]`` whose day is not landed yet; returns the tables with their rows."""
-    landed = tables["users"].select("day_of_data_capture").distinct()
-    new = tables["report_pages"].where(day_between(start, end)).join(landed, "day_of_data_capture", "left_anti")
+def _land_window(spark: SparkSession, tables: Tables, start: dt.date, end: dt.date, out: str) -> Tables:
+    """Ingest all report pages of ``[start, end]``; returns the tables with their rows.
+
+    A day may be landed in part, or pulled again later.  The latest write of each key
+    counts, by pull time, so pages that are landed already change nothing.
+    """
+    new = tables["report_pages"].where(day_between(start, end))
     if new.isEmpty():
         return tables
-    new = new.select(tables["report_pages"].columns)
     write_quarantine(new, f"{out}/landing/quarantine_pages")
     land_records(spark, pages.landing_records(pages.flatten_pages(new)), f"{out}/landing")
-    return tables.with_rows({t: spark.read.parquet(f"{out}/landing/{t}") for t in specs.LANDING_TABLE.values()})
+    # With a schema, because a report without rows in the window leaves an empty table.
+    landed = {t: spark.read.schema(tables[t].schema).parquet(f"{out}/landing/{t}") for t in specs.LANDING_TABLE.values()}
+    return tables.with_rows(landed)
 
 
 def backfill(spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None) -> DataFrame:
     """Ingest and score each day of the prediction window, as day-by-day runs would; returns the statistics of all days.
 
-    The window ends with the newest day that is landed or has report pages.  Days
-    without landed rows are ingested first.  Then all days are decoded, made
+    The window ends with the newest day that is landed or has report pages.  All
+    report pages of the window are ingested first.  Then all days are decoded, made
     consistent and scored together (see ``day_range``), and the store takes each
     visitor's newest prediction, which is what publishing the days in order leaves.
     """
@@ -291,7 +295,7 @@ def backfill(spark: SparkSession, base: str, today=None, days: int | None = None
     today, days = as_date(today), days or settings.prediction_days
     out = _output(spark, out, "backfill")
     first, last = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
-    tables = _land_new_days(spark, tables, first, last, out)
+    tables = _land_window(spark, tables, first, last, out)
     start = first - dt.timedelta(days=settings.prediction_days)
     typed = {}
     for table, name in decode.TYPED_NAMES.items():

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagecast import specs
+from stagecast.operators import decode
 from stagecast.plans import daily
 from stagecast.plans.run import FunnelRun
 from stagecast.sources import report_pages as pages
@@ -126,3 +127,19 @@ def test_stream_in_many_batches_with_restart_and_redelivery(spark, scratch_dir):
     for day in days:
         batch += daily.daily_ingest(spark, base, day=day, out=os.path.join(scratch_dir, "batch")).collect()
     assert row_multiset(streamed, COLS) == row_multiset(batch, COLS)
+
+
+def test_backfill_lands_pages_of_days_that_are_landed_in_part(spark, scratch_dir):
+    base, folder = data_dir("sf0.001"), os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in os.listdir(base):
+        if name != "report_pages.parquet":
+            os.symlink(os.path.join(base, name), os.path.join(folder, name))
+    newest = FunnelRun(spark, base).as_of
+    late = spark.read.parquet(f"{base}/report_pages.parquet").withColumn("day_of_data_capture", F.lit(newest))
+    late.write.parquet(f"{folder}/report_pages.parquet")
+    out = os.path.join(scratch_dir, "out")
+    daily.backfill(spark, folder, today=newest + dt.timedelta(days=1), days=1, out=out)
+    pulled = {r[0] for r in pages.landing_records(pages.flatten_pages(late)).where("report_type = 'hits'").select("session_id").collect()}
+    typed = spark.read.parquet(f"{out}/_typed/{decode.TYPED_NAMES['hits']}").where(F.col("day_of_data_capture") == newest)
+    assert pulled and pulled <= {r.session_id for r in typed.select("session_id").collect()}
