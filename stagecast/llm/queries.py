@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecast.llm import decontaminate, language, licences, main_text, pieces, quality, sharding, simhash, toxicity, url_rules
+from stagecast.llm import alignment, decontaminate, language, licences, main_text, pieces, quality, sharding, simhash, toxicity, url_rules
 
 SHARDS = 40
 URL_RULES = [
@@ -32,6 +32,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of 40 equal ones, its slot there, and its shard if there were one more."""
     text = F.coalesce("text", F.lit(""))
@@ -121,3 +126,8 @@ def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.find_test_items(docs, read(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("test_items").alias("item")).select("doc_id", "item.*")
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in each document, and how common their pairs are."""
+    return alignment.align_tokenizers(read(spark, folder, "documents"), byte_vocabulary(), piece_model())
