@@ -39,15 +39,15 @@ def in_fetched_segment(client_id: Column, segments=specs.SEGMENTS) -> Column:
     return cond
 
 
-def client_id_from_cookie(cookie: Column) -> Column:
+def client_id_from_cookie(cookie: Column, least_parts: int = 2) -> Column:
     """'GA' + the last two dot-separated parts of an analytics cookie value.
 
-    Null when the cookie is null or has fewer than three parts.  No trimming
-    or case change.
+    Null when the cookie is null or has fewer than ``least_parts`` parts.  No
+    trimming or case change.
     """
     parts = F.split(cookie, r"\.", -1)
     tail = F.concat(F.element_at(parts, -2), F.lit("."), F.element_at(parts, -1))
-    return F.when(F.size(parts) >= 3, F.concat(F.lit("GA"), tail))
+    return F.when(F.size(parts) >= least_parts, F.concat(F.lit("GA"), tail))
 
 
 def valid_client_id(client_id: Column) -> Column:

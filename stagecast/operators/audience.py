@@ -128,9 +128,9 @@ def audience(store: DataFrame, threshold: float = specs.DEFAULT_THRESHOLD) -> Da
 
 
 def serving_ids(requests: DataFrame) -> DataFrame:
-    """The id a request is served under: its client id, else the one derived from the cookie."""
+    """The id a request is served under: its client id, else the one derived from a cookie of three parts or more."""
     return requests.withColumn(
-        "serve_id", F.coalesce(F.col("client_id"), client_id_from_cookie(F.col("ga_cookie")))
+        "serve_id", F.coalesce(F.col("client_id"), client_id_from_cookie(F.col("ga_cookie"), least_parts=3))
     )
 
 

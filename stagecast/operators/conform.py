@@ -173,7 +173,8 @@ class Conformed:
         self.swi = sessions_with_index(inputs.session_features, self.index_rows)
         self.hits = keep(hits_with_products(inputs.hit_features, inputs.product_features), "hits_with_products")
         self.stage_sets = session_stage_sets(inputs.stages, as_of)
-        self.complete_sessions = keep(complete_sessions(self.swi, self.hits, self.stage_sets), "complete_sessions")
+        # Products never add or drop a session's hits, so completeness is decided without them.
+        self.complete_sessions = keep(complete_sessions(self.swi, inputs.hit_features, self.stage_sets), "complete_sessions")
         self.uwsc = users_with_session_count(inputs.user_features, self.counts)
         self.complete_clients = keep(complete_clients(self.uwsc, self.complete_sessions), "complete_clients")
 

@@ -2,14 +2,14 @@
 
 The feature step builds one row per session holding its scaled vector, stage
 one-hot, ordered hit vectors and hit count.  Scoring reads those session rows
-directly.  The per-visitor ``model_input`` export collects the session rows of
-a visitor into one sorted array of structs, so its four sequences are
+directly.  The ``model_input`` export collects a visitor's session rows, a block
+at a time, into one sorted array of structs, so its four sequences are
 projections of the same array and cannot fall out of step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from stagecast import specs
 from stagecast.functions.scaling import hit_vector, session_vector, user_vector
 from stagecast.functions.stages import stage_one_hot
 from stagecast.operators.conform import ConsistentTables
+from stagecast.operators.ranges import in_ranges, with_place, with_previous
+
 
 def ordered(key: Column | str, value: Column | str) -> Column:
     """Values of a group sorted by ``key`` (ties broken by the value itself).
@@ -140,48 +142,60 @@ def session_rows(tables: ConsistentTables, hit_bounds=specs.HIT_BOUNDS, session_
     return svec.join(stages, keys, "inner").join(hits, keys, "inner")
 
 
-def pad_hits(hits_per_session: Column) -> Column:
-    """Right-pad every session's hit list with zero vectors to the visitor's longest session."""
-    longest = F.array_max(F.transform(hits_per_session, lambda s: F.size(s)))
+def pad_hits(hits_per_session: Column, longest: Column) -> Column:
+    """Right-pad every session's hit list with zero vectors to the length ``longest``."""
     zero = F.array_repeat(F.lit(0.0), specs.HIT_WIDTH)
-    return F.transform(
-        hits_per_session, lambda s: F.concat(s, F.array_repeat(zero, longest - F.size(s)))
-    )
+    return F.transform(hits_per_session, lambda s: F.concat(s, F.array_repeat(zero, longest - F.size(s))))
 
 
-def visitor_sequences(rows: DataFrame) -> DataFrame:
-    """Per visitor, its session rows sorted by session id (string order)."""
-    session = F.struct(
-        F.col("session_id"), F.col("session_vec"), F.col("stage_vec"), F.col("hits"), F.col("hit_count")
-    )
-    return rows.groupBy("client_id").agg(F.array_sort(F.collect_list(session)).alias("_s"))
-
-
-def model_input(tables: ConsistentTables, rows: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
-    """One row per complete visitor: user vector and the four session-ordered sequences."""
-    rows = rows if rows is not None else session_rows(tables)
-    users = users if users is not None else user_vectors(users_with_cohorts(tables.users, tables.sessions))
-    seqs = visitor_sequences(rows).select(
-        "client_id",
-        F.transform("_s", lambda x: x["session_vec"]).alias("sessions_features"),
-        pad_hits(F.transform("_s", lambda x: x["hits"])).alias("hits_features"),
-        F.transform("_s", lambda x: x["hit_count"]).alias("sessions_hits_count"),
-        F.transform("_s", lambda x: x["stage_vec"]).alias("shopping_stages"),
-    )
-    return users.join(seqs, "client_id", "inner").select(
-        "client_id", "user_features", "sessions_features", "hits_features", "sessions_hits_count", "shopping_stages"
+def ordered_sessions(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Session rows with ``place``, their place in the visitor's history by session id (string order), from 0.
+
+    ``store`` writes rows and reads them back (see ``ranges``).
+    """
+    return with_place(in_ranges(rows, "client_id", ["session_id"], store), "client_id", ["session_id"])
+
+
+def blocks(placed: DataFrame, block_sessions: int, **sequences: Column | str) -> DataFrame:
+    """Each visitor's history in blocks of ``block_sessions`` sessions: one row a block, with the named sequences.
+
+    Most visitors have one block.  ``block`` counts from 0, and the blocks of a visitor, joined in that order,
+    are the whole history, so no row grows with it.
+    """
+    columns = {name: F.col(c) if isinstance(c, str) else c for name, c in sequences.items()}
+    session = F.struct("place", *[c.alias(name) for name, c in columns.items()])
+    block = F.floor(F.col("place") / block_sessions).cast("int").alias("block")
+    grouped = placed.groupBy("client_id", block).agg(F.array_sort(F.collect_list(session)).alias("_s"))
+    return grouped.select("client_id", "block", *[F.col(f"_s.{name}").alias(name) for name in columns])
+
+
+def padded_hits(placed: DataFrame, block_sessions: int, **sequences: Column | str) -> DataFrame:
+    """Blocks with ``hits_features`` padded to the visitor's longest session, and further sequences."""
+    longest = placed.groupBy("client_id").agg(F.max(F.size("hits")).alias("_longest"))
+    rows = blocks(placed, block_sessions, hits_features="hits", sessions_hits_count="hit_count", **sequences)
+    padded = rows.join(longest, "client_id").withColumn("hits_features", pad_hits(F.col("hits_features"), F.col("_longest")))
+    return padded.drop("_longest")
+
+
+def model_input(placed: DataFrame, users: DataFrame, block_sessions: int) -> DataFrame:
+    """Each complete visitor's user vector and four session-ordered sequences, in blocks."""
+    rows = padded_hits(placed, block_sessions, sessions_features="session_vec", shopping_stages="stage_vec")
+    return users.join(rows, "client_id").select(
+        "client_id", "block", "user_features", "sessions_features", "hits_features", "sessions_hits_count", "shopping_stages"
     )
 
 
-def previous_session_inputs(seqs: DataFrame) -> DataFrame:
-    """Shift session vectors and stage one-hots one session later, zeros first."""
+def previous_session_inputs(placed: DataFrame, block_sessions: int) -> DataFrame:
+    """Session vectors and stage one-hots shifted one session later, zeros first, in blocks."""
+    names = {"session_vec": "_session", "stage_vec": "_stage"}
+    shifted = with_previous(placed, "client_id", ["session_id"], names)
 
-    def shift(col: str, width: int) -> Column:
-        zeros = F.array(F.array_repeat(F.lit(0.0), width))
-        return F.concat(zeros, F.slice(F.col(col), 1, F.size(F.col(col)) - 1))
+    def or_zeros(column: str, width: int) -> Column:
+        return F.coalesce(column, F.array_repeat(F.lit(0.0), width))
 
-    return seqs.select(
-        "client_id",
-        shift("sessions_features", specs.SESSION_WIDTH).alias("previous_sessions"),
-        shift("shopping_stages", specs.STAGE_WIDTH).alias("previous_stages"),
+    return blocks(
+        shifted,
+        block_sessions,
+        previous_sessions=or_zeros("_session", specs.SESSION_WIDTH),
+        previous_stages=or_zeros("_stage", specs.STAGE_WIDTH),
     )

@@ -17,93 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecast import specs
+from stagecast.functions.ids import valid_client_id
 from stagecast.operators import audience, decode, scoring
 from stagecast.plans.day_range import predictions_by_day
+from stagecast.plans.landing import land_pages, not_landed
 from stagecast.plans.run import FunnelRun
 from stagecast.session import run_dir
 from stagecast.sources import report_pages as pages
-from stagecast.sources.store import keyed_upsert, latest_per_key, refresh, snapshot
-from stagecast.sources.tables import Tables, as_date, day_between
+from stagecast.sources.store import exists, keyed_upsert, refresh, snapshot
+from stagecast.sources.tables import Tables, as_date, day_between, prediction_table
 
 SCORES = list(specs.OUTPUT_STAGES)
 
-def landing_columns(table: str) -> list:
-    """Columns of a landing table as written from report records."""
-    detail = F.col("detail")
-    columns = {
-        "users": ["client_id", "day_of_data_capture", "json_meta", "json_data", "ingest_seq"],
-        "users_mobile_brand": ["client_id", "day_of_data_capture", detail.alias("mobile_device_branding"), "ingest_seq"],
-        "sessions": ["client_id", "day_of_data_capture", "session_id", "json_meta", "json_data", "ingest_seq"],
-        "session_stages": ["client_id", "day_of_data_capture", "session_id", detail.alias("shopping_stage"), "ingest_seq"],
-        "hits": [
-            "client_id", "day_of_data_capture", "session_id", detail.alias("date_hour_minute"),
-            "json_meta", "json_data", "ingest_seq",
-        ],
-        "product_info": [
-            "client_id", "day_of_data_capture", "session_id", "product_name", detail.alias("date_hour_minute"),
-            "json_meta", "json_data", "ingest_seq",
-        ],
-        "session_index": [
-            "client_id", "day_of_data_capture", "session_id",
-            F.when(detail.rlike(r"^[+-]?[0-9]+\z"), detail.try_cast("int")).alias("session_index"),
-            "ingest_seq",
-        ],
-    }
-    return [*columns[table], *pages.WRITE_ORDER]
-
 
 def _output(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else run_dir(spark, name)
 
 
-def land_records(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
-    """Upsert landing records into the records table and the seven landing tables.
+def daily_ingest(spark: SparkSession, base: str, day=None, out: str | None = None) -> DataFrame:
+    """Land one capture day of raw report pages; replaying the same pages changes nothing.
 
-    ``records`` are rows of ``landing_records``.  The records table is keyed
-    like the daily ingest output; each landing table by its own key.  The
-    latest pull wins everywhere, so replaying pages changes nothing.
+    With ``out`` the landing tables there are extended, so that jobs on that folder see the new day.  By default
+    the day is the first with pages after the newest landed one.
     """
-    keyed = records.withColumn(
-        "_k_session", F.when(F.col("report_type") != "users", F.col("session_id"))
-    ).withColumn(
-        "_k_detail",
-        F.when(F.col("report_type") == "product_info", F.col("product_name"))
-        .when(F.col("report_type") != "users", F.col("detail")),
-    )
-    staged = f"{out}/_staged_records/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    keyed.write.mode("overwrite").partitionBy("report_type").parquet(staged)
-    batch = spark.read.parquet(staged)
-    current = keyed_upsert(
-        spark,
-        batch,
-        f"{out}/records",
-        ["report_type", "client_id", "day_of_data_capture", "_k_session", "_k_detail"],
-        order=pages.WRITE_ORDER,
-    )
-    for report_type, table in specs.LANDING_TABLE.items():
-        rows = batch.where(F.col("report_type") == report_type).select(*landing_columns(table))
-        keyed_upsert(spark, rows, f"{out}/{table}", specs.LANDING_KEYS[table], order=pages.WRITE_ORDER)
-    return current
-
-
-def write_quarantine(pages_df: DataFrame, path: str) -> None:
-    """Add pages that can't be read (page id, type, day, reason) to those already recorded, once per page id."""
-    keyed_upsert(pages_df.sparkSession, pages.quarantined_pages(pages_df), path, ["page_id", "day_of_data_capture"], order="reason")
-
-
-def daily_ingest(spark: SparkSession, base: str, day=None, out: str | None = None) -> DataFrame:
-    """Land one capture day of raw report pages; replaying the same pages changes nothing."""
-    tables = Tables(spark, base)
+    out = _output(spark, out, "landing")
+    tables = Tables(spark, base, out)
     pages_df = tables["report_pages"]
     if day is None:
-        newest = tables["users"].agg(F.max("day_of_data_capture")).first()[0]
+        newest = Tables(spark, base)["users"].agg(F.max("day_of_data_capture")).first()[0]
         day = pages_df.where(F.col("day_of_data_capture") > F.lit(newest)).agg(F.min("day_of_data_capture")).first()[0]
-    day_pages = pages_df.where(F.col("day_of_data_capture") == F.lit(as_date(day)))
-    out = _output(spark, out, "landing")
-    write_quarantine(day_pages, f"{out}/quarantine_pages")
-    records = pages.landing_records(pages.flatten_pages(day_pages))
-    current = land_records(spark, records, out)
-    return pages.landing_output(current.where(F.col("day_of_data_capture") == F.lit(as_date(day))))
+    on_day = F.col("day_of_data_capture") == F.lit(as_date(day))
+    return pages.landing_output(land_pages(spark, pages_df.where(on_day), tables, out).where(on_day))
 
 
 def decode_typed_tables(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
@@ -166,8 +110,8 @@ def build_model_input(spark: SparkSession, base: str, as_of=None, out: str | Non
 
 def daily_predictions(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
     """Landing tables to predictions and the day's statistics in one job; returns the predictions."""
-    run = FunnelRun(spark, base, as_of, materialize=True)
     out = _output(spark, out, "daily-predictions")
+    run = FunnelRun(spark, base, as_of, materialize=True, tables=Tables(spark, base, out))
     preds_path = f"{out}/predictions_{run.as_of.isoformat()}"
     refresh(run.predictions(), preds_path)
     preds = spark.read.parquet(preds_path)
@@ -177,37 +121,67 @@ def daily_predictions(spark: SparkSession, base: str, as_of=None, out: str | Non
     return preds
 
 
-def publish(
-    spark: SparkSession, store: DataFrame, preds: DataFrame | None, stats: DataFrame | None, out: str
-) -> DataFrame:
-    """Upsert predictions by client (older ones stay until replaced) and upsert the stats row by day."""
-    rows = store.select("client_id", "prediction_date", *SCORES, F.lit(0).alias("_new"))
-    if preds is not None:
-        rows = rows.unionByName(preds.select("client_id", "prediction_date", *SCORES, F.lit(1).alias("_new")))
-    # The newest prediction day wins; a rerun of the same day replaces the stored scores.
-    merged = latest_per_key(rows, ["client_id"], ["prediction_date", "_new"]).drop("_new")
-    path = f"{out}/predictions"
-    staging = run_dir(spark, "predictions-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    refresh(spark.read.parquet(staging), path)
-    if stats is None:
-        return spark.read.parquet(path)
-    stamped = stats.withColumn("day_of_data_capture", F.col("prediction_date")).withColumn(
-        "written_at", F.current_timestamp()
-    )
-    keyed_upsert(spark, stamped, f"{out}/prediction_stats", ["prediction_date"], order="written_at")
-    return spark.read.parquet(path)
-
+def publish(spark: SparkSession, given: DataFrame, preds: DataFrame, stats: DataFrame | None, out: str) -> DataFrame:
+    """Put predictions into the store under ``out`` by client, and the statistics row by day.
 
-def score_and_publish(spark: SparkSession, base: str, as_of=None, out: str | None = None) -> DataFrame:
-    """Score active visitors, upsert predictions by client and write the day's statistics row."""
-    run = FunnelRun(spark, base, as_of, materialize=True)
+    Visitors without a new prediction keep theirs.  ``given`` are the predictions from before, which a store that
+    doesn't exist yet starts with.  The newest prediction day wins; a rerun of a day replaces that day's scores.
+    """
+    store = prediction_table(spark, out)
+    if store.version() is None:
+        store.upsert(given, ["prediction_date"])
+    version = store.upsert(preds, ["prediction_date"])
+    if stats is not None:
+        stamped = stats.withColumn("day_of_data_capture", F.col("prediction_date")).withColumn("store_version", F.lit(version))
+        stamped = stamped.withColumn("written_at", F.current_timestamp())
+        keyed_upsert(spark, stamped, f"{out}/prediction_stats", ["prediction_date"], order="written_at")
+    return store.read()
+
+
+def score_and_publish(
+    spark: SparkSession, base: str, as_of=None, out: str | None = None, tables: Tables | None = None
+) -> DataFrame:
+    """Score active visitors, upsert predictions by client and write the day's statistics row; returns all predictions."""
     out = _output(spark, out, "publish")
-    preds_path = f"{out}/_scored_{run.as_of.isoformat()}"
-    refresh(run.predictions(), preds_path)
-    preds = spark.read.parquet(preds_path)
+    tables = tables or Tables(spark, base, out)
+    run = FunnelRun(spark, base, as_of, materialize=True, tables=tables)
+    preds = run.keep(run.predictions(), "scored")
     stats = scoring.day_stats(preds, run.as_of, run.settings.stage_threshold)
-    return publish(spark, run.tables["prediction_store"], preds, stats, out)
+    return publish(spark, tables["prediction_store"], preds, stats, out)
+
+
+def daily_cycle(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Catch up on all days with report pages, then answer the lookups made since the first of them.
+
+    In order of the days: land the pages, score the day's visitors, publish.  All of it is written under ``out``
+    and read from there by the next day.  A lookup is answered from the predictions that were stored when its day
+    began: those of the day before at the latest.  The store keeps its versions, so the answers are looked up
+    afterwards.  Running the cycle again under the same ``out`` repeats only days that have new pages since.
+    """
+    out = _output(spark, out, "cycle")
+    start = Tables(spark, base, out)
+    days = sorted(r[0] for r in start["report_pages"].select("day_of_data_capture").distinct().collect())
+    requests = start["requests"].where(valid_client_id(F.col("client_id")))
+    asked = F.to_date("tstamp")
+    store, published = prediction_table(spark, out), {}
+    if exists(spark, f"{out}/prediction_stats"):
+        stats = spark.read.parquet(f"{out}/prediction_stats").select("prediction_date", "store_version")
+        published = {r.prediction_date: r.store_version for r in stats.collect()}  # one number a day
+    stores = [start["prediction_store"] if store.version() is None else store.read(1)]
+    for day in days:
+        pages_df = start["report_pages"].where(F.col("day_of_data_capture") == F.lit(day))
+        if day in published and not_landed(spark, pages_df, out).isEmpty():
+            stores.append(store.read(published[day]))
+            continue
+        land_pages(spark, pages_df, start, out)
+        stores.append(score_and_publish(spark, base, day, out))
+    answers = []
+    for stored, since, until in zip(stores, [None, *days], [*days, None]):
+        in_time = (F.lit(True) if since is None else asked > F.lit(since)) & (F.lit(True) if until is None else asked <= F.lit(until))
+        now = requests.where(in_time & (asked >= F.lit(days[0])))
+        answers.append(audience.lookup_predictions(now, stored))
+    scores = [F.coalesce(s, F.lit(-1.0)).alias(s) for s in SCORES]
+    return reduce(DataFrame.unionByName, answers).select("request_id", "client_id", "prediction_date", *scores)
 
 
 def serve_requests(requests: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -223,8 +197,8 @@ def serve_requests(requests: DataFrame, store: DataFrame) -> tuple[DataFrame, Da
 
 def serve_lookups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Answer a batch of lookups and append the access log (keyed by client and time)."""
-    t = Tables(spark, base)
     out = _output(spark, out, "lookups")
+    t = Tables(spark, base, out)
     answered, log = serve_requests(t["requests"], t["prediction_store"])
     append_access_log(spark, log, f"{out}/access_log")
     answered.write.mode("overwrite").parquet(f"{out}/responses")
@@ -247,7 +221,7 @@ def table_refresh(spark: SparkSession, base: str, out: str | None = None) -> Dat
     for name, df in layer.items():
         refresh(df, f"{out}/{name}", "day_of_data_capture")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in layer}
-    return _summary(written | {"predictions": publish(spark, run.tables["prediction_store"], None, None, out)})
+    return _summary(written | {"predictions": run.tables["prediction_store"]})
 
 
 def append_access_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
@@ -258,25 +232,10 @@ def append_access_log(spark: SparkSession, log: DataFrame, path: str) -> DataFra
 
 def access_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Log every valid lookup in the access log: unrounded scores, or six -1 values on a miss. Returns the log."""
-    t = Tables(spark, base)
+    out = _output(spark, out, "lookups")
+    t = Tables(spark, base, out)
     looked = audience.lookup_predictions(t["requests"], t["prediction_store"])
-    return append_access_log(spark, audience.access_log_rows(looked), f"{_output(spark, out, 'lookups')}/access_log")
-
-
-def _land_window(spark: SparkSession, tables: Tables, start: dt.date, end: dt.date, out: str) -> Tables:
-    """Ingest all report pages of ``[start, end]``; returns the tables with their rows.
-
-    A day may be landed in part, or pulled again later.  The latest write of each key
-    counts, by pull time, so pages that are landed already change nothing.
-    """
-    new = tables["report_pages"].where(day_between(start, end))
-    if new.isEmpty():
-        return tables
-    write_quarantine(new, f"{out}/landing/quarantine_pages")
-    land_records(spark, pages.landing_records(pages.flatten_pages(new)), f"{out}/landing")
-    # With a schema, because a report without rows in the window leaves an empty table.
-    landed = {t: spark.read.schema(tables[t].schema).parquet(f"{out}/landing/{t}") for t in specs.LANDING_TABLE.values()}
-    return tables.with_rows(landed)
+    return append_access_log(spark, audience.access_log_rows(looked), f"{out}/access_log")
 
 
 def backfill(spark: SparkSession, base: str, today=None, days: int | None = None, out: str | None = None) -> DataFrame:
@@ -287,15 +246,16 @@ def backfill(spark: SparkSession, base: str, today=None, days: int | None = None
     consistent and scored together (see ``day_range``), and the store takes each
     visitor's newest prediction, which is what publishing the days in order leaves.
     """
-    tables = Tables(spark, base)
+    out = _output(spark, out, "backfill")
+    tables = Tables(spark, base, out)
     settings = FunnelRun(spark, base, tables=tables).settings
     if today is None:
         newest = [tables[t].agg(F.max("day_of_data_capture")).first()[0] for t in ("users", "report_pages")]
         today = max(day for day in newest if day) + dt.timedelta(days=1)
     today, days = as_date(today), days or settings.prediction_days
-    out = _output(spark, out, "backfill")
     first, last = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
-    tables = _land_window(spark, tables, first, last, out)
+    land_pages(spark, tables["report_pages"].where(day_between(first, last)), tables, out)
+    tables = Tables(spark, base, out)
     start = first - dt.timedelta(days=settings.prediction_days)
     typed = {}
     for table, name in decode.TYPED_NAMES.items():
@@ -309,4 +269,4 @@ def backfill(spark: SparkSession, base: str, today=None, days: int | None = None
     window = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("prediction_date"))
     stats = window.join(scoring.prediction_stats(predictions, settings.stage_threshold), "prediction_date", "left").fillna(0)
     publish(spark, tables["prediction_store"], predictions, stats, out)
-    return spark.read.parquet(f"{out}/prediction_stats").drop("day_of_data_capture", "written_at")
+    return spark.read.parquet(f"{out}/prediction_stats").drop("day_of_data_capture", "store_version", "written_at")

@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stagecast import specs
 from stagecast.functions import ids, scaling, stages
 from stagecast.functions.report_json import zip_fields as zip_field_map
 from stagecast.operators import analytics, audience, conform, decode, features, scoring
-from stagecast.plans.run import FunnelRun
+from stagecast.plans.run import BLOCK_SESSIONS, FunnelRun
 from stagecast.sources import report_pages as pages
 from stagecast.sources.config import config_values
 from stagecast.sources.store import keyed_upsert as upsert_table
@@ -42,9 +42,10 @@ def _staged_run(spark: SparkSession, base: str, as_of=None) -> FunnelRun:
 # ----------------------------------------------------------------------------- sources
 
 
-def report_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Every report row of every valid page, with the page's header names."""
-    return pages.flatten_pages(Tables(spark, base)["report_pages"]).drop()
+def report_pages(spark: SparkSession, base: str, counts: Observation | None = None) -> DataFrame:
+    """Every report row of every valid page, with the page's header names; ``counts`` gets how many pages are broken."""
+    counts = counts or Observation("report_pages")
+    return pages.flatten_pages(Tables(spark, base)["report_pages"], counts).drop("row_json")
 
 
 def landing_records(spark: SparkSession, base: str) -> DataFrame:
@@ -404,7 +405,8 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
     labels = conform.session_stage_sets(run.tables["session_stages"], run.as_of).select(
         "client_id", "session_id", F.col("stage_label").alias("shopping_stage")
     )
-    return analytics.stage_transitions(labels, conform.current_session_index(run.tables["session_index"], run.as_of))
+    index_rows = conform.current_session_index(run.tables["session_index"], run.as_of)
+    return analytics.stage_transitions(labels, index_rows, run.store)
 
 
 # ----------------------------------------------------------------------------- features
@@ -449,46 +451,28 @@ def hit_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, base: str) -> DataFrame:
-    """One row per complete visitor: user vector and the four session-ordered sequences."""
+    """Each complete visitor's user vector and four session-ordered sequences; a long history takes several rows."""
     return _staged_run(spark, base).model_input()
 
 
-def _visitor_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Session vectors and stage one-hots of every visitor with complete sessions, in session-id order, without the hits."""
-    rows = _staged_run(spark, base).session_rows
-    session = F.struct("session_id", "session_vec", "stage_vec")
-    ordered = rows.groupBy("client_id").agg(F.array_sort(F.collect_list(session)).alias("_s"))
-    return ordered.select(
-        "client_id",
-        F.transform("_s", lambda x: x["session_vec"]).alias("sessions_features"),
-        F.transform("_s", lambda x: x["stage_vec"]).alias("shopping_stages"),
-    )
-
-
 def session_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Each visitor's session vectors in session-id order."""
-    return _visitor_vectors(spark, base).select("client_id", "sessions_features")
+    """Each visitor's session vectors in session-id order, in blocks of sessions."""
+    return features.blocks(_staged_run(spark, base).ordered_sessions, BLOCK_SESSIONS, sessions_features="session_vec")
 
 
 def hit_tensor(spark: SparkSession, base: str) -> DataFrame:
-    """Each visitor's hit lists in session order, padded to its longest session."""
-    return pad_sequences(spark, base).select("client_id", "hits_features")
+    """Each visitor's hit lists in session order, padded to its longest session, in blocks of sessions."""
+    return pad_sequences(spark, base).select("client_id", "block", "hits_features")
 
 
 def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Each visitor's hit lists padded with zero vectors to its longest session, with the true lengths."""
-    rows = _staged_run(spark, base).session_rows
-    seqs = features.visitor_sequences(rows)
-    return seqs.select(
-        "client_id",
-        F.transform("_s", lambda x: x["hit_count"]).alias("sessions_hits_count"),
-        features.pad_hits(F.transform("_s", lambda x: x["hits"])).alias("hits_features"),
-    )
+    """Each visitor's hit lists padded with zero vectors to its longest session, with the true lengths, in blocks."""
+    return features.padded_hits(_staged_run(spark, base).ordered_sessions, BLOCK_SESSIONS)
 
 
 def previous_session_inputs(spark: SparkSession, base: str) -> DataFrame:
-    """Session vectors and stage one-hots shifted one session later, zeros first."""
-    return features.previous_session_inputs(_visitor_vectors(spark, base))
+    """Session vectors and stage one-hots shifted one session later, zeros first, in blocks of sessions."""
+    return features.previous_session_inputs(_staged_run(spark, base).ordered_sessions, BLOCK_SESSIONS)
 
 
 # ----------------------------------------------------------------------------- scoring

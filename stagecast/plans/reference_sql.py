@@ -306,7 +306,7 @@ SQL = {
     "valid_client_id": f"SELECT request_id, client_id, {VALID_ID} AS is_valid FROM requests",
     "client_id_from_cookie": """
         SELECT request_id, ga_cookie,
-          CASE WHEN len(string_split(ga_cookie, '.')) >= 3
+          CASE WHEN len(string_split(ga_cookie, '.')) >= 2
                THEN 'GA' || string_split(ga_cookie, '.')[-2] || '.' || string_split(ga_cookie, '.')[-1] END
             AS derived_client_id
         FROM requests""",

@@ -20,6 +20,10 @@ from stagecast.sources.config import RunSettings
 from stagecast.sources.tables import Tables, as_date, day_between
 
 
+# Sessions of a visitor in one row of the model's input.
+BLOCK_SESSIONS = 64
+
+
 def newest_landed_day(users: DataFrame) -> dt.date:
     """The newest capture day in a landing table (one aggregate over the day column)."""
     return users.agg(F.max("day_of_data_capture")).first()[0]
@@ -65,8 +69,10 @@ class FunnelRun:
         written files, and the files' real sizes let adaptive execution
         broadcast the small ones.
         """
-        if not self.materialize:
-            return df
+        return self.store(df, name) if self.materialize else df
+
+    def store(self, df: DataFrame, name: str = "step") -> DataFrame:
+        """Write a result to the run folder and read it back, whether materializing or not."""
         if self._folder is None:
             self._folder = run_dir(self.spark, "run")
         self._steps += 1
@@ -153,8 +159,12 @@ class FunnelRun:
     def user_vectors(self) -> DataFrame:
         return features.user_vectors(self.users_with_cohorts)
 
-    def model_input(self) -> DataFrame:
-        return features.model_input(self.consistent, self.session_rows, self.user_vectors)
+    @cached_property
+    def ordered_sessions(self) -> DataFrame:
+        return features.ordered_sessions(self.session_rows, self.store)
+
+    def model_input(self, block_sessions: int = BLOCK_SESSIONS) -> DataFrame:
+        return features.model_input(self.ordered_sessions, self.user_vectors, block_sessions)
 
     # scoring ----------------------------------------------------------------------
 

@@ -46,11 +46,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "day_of_data
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, where = file_system(spark, path)
+    return fs.exists(where)
 
 
 def keyed_upsert(
@@ -69,7 +73,7 @@ def keyed_upsert(
     """
     new_rows = new_rows.select(*sorted(new_rows.columns, key=lambda c: c == partition_by))
     schema = new_rows.schema
-    if _exists(spark, path):
+    if exists(spark, path):
         current = spark.read.schema(schema).parquet(path).select(*new_rows.columns)
         # One value per day, as literals, so that the scan opens only these partitions.
         touched = [row[0] for row in new_rows.select(partition_by).distinct().collect()]

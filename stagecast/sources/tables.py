@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagecast.sources.buckets import PREDICTIONS, BucketedTable
+from stagecast.sources.store import exists
+
 _JSON_PAIR = "json_meta STRING, json_data STRING"
 
 SCHEMAS = {
@@ -40,10 +43,7 @@ SCHEMAS = {
     "requests": (
         "request_id BIGINT, tstamp TIMESTAMP, ga_cookie STRING, client_id STRING, opted_out BOOLEAN, variant INT"
     ),
-    "prediction_store": (
-        "client_id STRING, prediction_date DATE, all_visits DOUBLE, product_view DOUBLE, add_to_cart DOUBLE, "
-        "checkout_with_add_to_cart DOUBLE, checkout_without_add_to_cart DOUBLE, transaction DOUBLE"
-    ),
+    "prediction_store": PREDICTIONS,
     "weights": "model_version STRING, position INT, name STRING, shape ARRAY<INT>, values ARRAY<DOUBLE>",
     "config": "component STRING, parameter_name STRING, parameter_value STRING",
 }
@@ -66,12 +66,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def prediction_table(spark: SparkSession, base: str) -> BucketedTable:
+    """The published predictions of a folder, one per visitor, in versions."""
+    return BucketedTable(spark, table_path(base, "prediction_store"), PREDICTIONS, "client_id")
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a named table with its declared schema.
 
     ``fmt`` and ``options`` allow another connector (for example a JDBC or
     key-value store source) as long as it yields the declared columns.
     """
+    if name == "prediction_store" and fmt == "parquet":
+        published = prediction_table(spark, base)
+        if published.version() is not None:
+            return published.read()
     reader = spark.read.format(fmt).options(**(options or {}))
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -99,20 +108,30 @@ def table_scan(spark: SparkSession, base: str, name: str, start=None, end=None)
 
 
 class Tables:
-    """Lazy access to the tables of one folder, read once per name."""
+    """Lazy access to the tables of one folder, read once per name.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``landed`` is a folder with the same layout that a job has written since.  Its landing rows come on
+    top of the first folder's, and its predictions take the place of the ones there.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, landed: str | None = None):
         self.spark = spark
         self.base = base
+        self.landed = landed if landed and landed.rstrip("/") != base.rstrip("/") else None
         self._cache: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        return any(exists(self.spark, table_path(folder, name)) for folder in (self.base, self.landed) if folder)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            self._cache[name] = self._read(name)
         return self._cache[name]
 
-    def with_rows(self, added: dict[str, DataFrame]) -> Tables:
-        """The same tables with more rows in some of them."""
-        more = Tables(self.spark, self.base)
-        more._cache = {name: self[name].unionByName(rows.select(self[name].columns)) for name, rows in added.items()}
-        return more
+    def _read(self, name: str) -> DataFrame:
+        if not (self.landed and exists(self.spark, table_path(self.landed, name))):
+            return read_table(self.spark, self.base, name)
+        newer = read_table(self.spark, self.landed, name)
+        if name in LANDING_TABLES and exists(self.spark, table_path(self.base, name)):
+            return read_table(self.spark, self.base, name).unionByName(newer)
+        return newer

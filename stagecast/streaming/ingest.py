@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecast.plans.daily import land_records, write_quarantine
+from stagecast.plans.landing import land_pages
 from stagecast.session import run_dir
 from stagecast.sources import report_pages as pages
-from stagecast.sources.tables import SCHEMAS
+from stagecast.sources.tables import SCHEMAS, Tables
 
 
 def page_stream(
@@ -35,13 +35,16 @@ def page_stream(
     return reader.parquet(folder)
 
 
-def start_ingest(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the ingest query; each micro-batch upserts into the landing tables under ``out``."""
+def start_ingest(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, base: str | None = None
+):
+    """Start the ingest query; each micro-batch upserts into the landing tables under ``out``.
+
+    ``base`` names a folder of older landing tables that the new rows come on top of, if they aren't under ``out``.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_quarantine(batch, f"{out}/quarantine_pages")
-        records = pages.landing_records(pages.flatten_pages(batch))
-        land_records(batch.sparkSession, records, out)
+        land_pages(batch.sparkSession, batch, Tables(batch.sparkSession, base or out, out), out)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -52,7 +55,7 @@ def incremental_ingest(spark: SparkSession, base: str, out: str | None = None) -
     """Ingest all report pages of ``base`` as a stream; return the landed records."""
     out = out.rstrip("/") if out else run_dir(spark, "incremental-landing")
     stream = page_stream(spark, base, file_glob="report_pages.parquet")
-    query = start_ingest(spark, stream, out, f"{out}/_checkpoint")
+    query = start_ingest(spark, stream, out, f"{out}/_checkpoint", base=base)
     query.awaitTermination()
     current = spark.read.parquet(f"{out}/records")
     return pages.landing_output(current).where(F.col("report_type").isNotNull())

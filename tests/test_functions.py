@@ -58,7 +58,7 @@ def test_client_ids_and_session_key(spark):
         normalize_client_id(F.col("raw")).alias("norm"),
         session_key(F.col("token"), normalize_client_id(F.col("raw")), F.col("day")).alias("sid"),
     ).collect()
-    assert [r["cid"] for r in out] == ["GA123.456", None, None, None, None]
+    assert [r["cid"] for r in out] == ["GA123.456", "GA123.456", None, None, "GAa.b"]
     assert [r["norm"] for r in out] == ["GA1.5", "UNKNOWN", "UNKNOWN", "UNKNOWN", "GA"]
     assert out[0]["sid"] == "s1.GA1.5.1704067200"
     assert out[2]["sid"] == "s3.UNKNOWN.0"

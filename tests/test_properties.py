@@ -135,7 +135,8 @@ def test_heavy_visitor_spreads_over_tasks_and_scores_like_the_loop(spark, skewed
     from test_scoring import score_visitor
 
     inputs = run.model_input().where(F.col("client_id") == heavy).collect()
-    assert len(got) == 1 and len(inputs) == 1
-    assert len(inputs[0]["sessions_features"]) > 16  # the visitor spans several Arrow batches
-    expected = score_visitor(inputs[0], model)
+    names = ["sessions_features", "hits_features", "sessions_hits_count", "shopping_stages"]
+    history = {name: [v for block in sorted(inputs, key=lambda r: r.block) for v in block[name]] for name in names}
+    assert len(got) == 1 and len(history["sessions_features"]) > 16  # the visitor spans several Arrow batches
+    expected = score_visitor({"user_features": inputs[0].user_features, **history}, model)
     assert np.allclose([got[0][s] for s in specs.OUTPUT_STAGES], expected, atol=1e-12)
