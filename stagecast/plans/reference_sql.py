@@ -62,7 +62,7 @@ def _decoded(table: str, fields, where: str = IN_LOOKBACK) -> str:
         f"NOT coalesce(regexp_matches({_value(f.report_name)}, '{NUMBER}'), FALSE)" for f in fields if f.numeric
     ) or "FALSE"
     cols = ", ".join(
-        (f"CAST({_value(f.report_name)} AS DOUBLE) AS {f.column}" if f.numeric else f"{_value(f.report_name)} AS {f.column}")
+        (f"TRY_CAST({_value(f.report_name)} AS DOUBLE) AS {f.column}" if f.numeric else f"{_value(f.report_name)} AS {f.column}")
         for f in fields
     )
     keep = {
@@ -632,6 +632,131 @@ def feature_bounds_sql() -> str:
 SQL["feature_bounds"] = feature_bounds_sql()
 
 
+PRODUCT = "regexp_replace(trim(lower(product_name), ' '), ' +', ' ', 'g')"
+BASKETS = f"""(
+  SELECT client_id, session_id, {PRODUCT} AS product, bool_or(item_quantity > 0 AND NOT isnan(item_quantity)) AS bought
+  FROM {PRODUCT_FEATURES} GROUP BY ALL)"""
+HAVING_PRODUCT = f"(SELECT product, count(*) AS n FROM {BASKETS} GROUP BY product)"
+LABELLED_SESSIONS = f"""(
+  SELECT client_id, session_id, session_index, day_of_data_capture, stage_label FROM {STAGE_SETS} JOIN {INDEX_ROWS} USING (client_id, session_id))"""
+SCORE_LABELS = {
+    "all_visits": "ALL_VISITS",
+    "product_view": "ALL_VISITS|PRODUCT_VIEW",
+    "add_to_cart": "ADD_TO_CART|ALL_VISITS|PRODUCT_VIEW",
+    "checkout_with_add_to_cart": "ADD_TO_CART|ALL_VISITS|CHECKOUT|PRODUCT_VIEW",
+    "checkout_without_add_to_cart": "ALL_VISITS|CHECKOUT|PRODUCT_VIEW",
+    "transaction": "TRANSACTION",
+}
+NEXT_STAGES = f"""(
+  SELECT p.*, s.stage_label AS outcome FROM prediction_store p JOIN {LABELLED_SESSIONS} s
+  ON p.client_id = s.client_id AND s.day_of_data_capture > p.prediction_date
+  QUALIFY row_number() OVER (PARTITION BY p.client_id ORDER BY s.session_index, s.session_id) = 1)"""
+SPENT = "sum(CASE WHEN isnan(transaction_revenue) THEN 0 ELSE transaction_revenue END)"
+BOUGHT = "coalesce(bool_or(transactions > 0 AND NOT isnan(transactions)), FALSE)"
+
+
+def _drift_values(side: str, prefix: str, where: str) -> str:
+    """Every value of the bounded features on one side, with the feature's bounds."""
+    parts = []
+    for table, fields, bounds in (
+        ("sessions", specs.SESSION_FIELDS, specs.SESSION_BOUNDS),
+        ("hits", specs.HIT_FIELDS, specs.HIT_BOUNDS[:1]),
+        ("product_info", specs.PRODUCT_FIELDS, specs.HIT_BOUNDS[1:]),
+    ):
+        rows = _decoded(table, fields, where).replace(f"FROM {table} ", f"FROM {prefix}{table} ")
+        parts += [f"SELECT '{c}' AS feature, '{side}' AS side, {c} AS v, {lo} AS lo, {hi} AS hi FROM {rows} WHERE NOT isnan({c})" for c, lo, hi in bounds]
+    return " UNION ALL ".join(parts)
+
+
+TRAINING_WINDOW = f"day_of_data_capture BETWEEN {AS_OF} + 1 - {LOOKBACK_DAYS} - {TRAINING_DAYS} AND {AS_OF} - {LOOKBACK_DAYS}"
+
+SQL.update({
+    "products_together": f"""
+        SELECT a.product AS product_a, b.product AS product_b, count(*) AS sessions, count(*) FILTER (a.bought AND b.bought) AS purchases,
+          count(*) * (SELECT count(DISTINCT (client_id, session_id)) FROM {BASKETS})::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+        FROM {BASKETS} a JOIN {BASKETS} b ON a.client_id = b.client_id AND a.session_id = b.session_id AND a.product < b.product
+        JOIN {HAVING_PRODUCT} x ON x.product = a.product JOIN {HAVING_PRODUCT} y ON y.product = b.product
+        GROUP BY 1, 2""",
+    "abandoned_carts": f"""
+        WITH p AS (SELECT *, {PRODUCT} AS product FROM {PRODUCT_FEATURES} WHERE client_id <> 'UNKNOWN')
+        SELECT client_id, product, sum(quantity_added_to_cart) AS quantity, max(date_hour_minute) AS last_added
+        FROM p WHERE quantity_added_to_cart > 0 AND NOT isnan(quantity_added_to_cart) AND NOT EXISTS (
+          FROM p q WHERE q.client_id = p.client_id AND q.product = p.product AND q.item_quantity > 0 AND NOT isnan(q.item_quantity)
+            AND q.date_hour_minute >= p.date_hour_minute)
+        GROUP BY client_id, product""",
+    "prediction_outcomes": " UNION ALL ".join(
+        f"""SELECT '{score}' AS stage, count(*) AS outcomes, count(*) FILTER ({score} > 0.5 AND NOT isnan({score})) AS predicted,
+          count(*) FILTER (outcome = '{label}') AS occurred,
+          count(*) FILTER (outcome = '{label}' AND {score} > 0.5 AND NOT isnan({score})) AS correct,
+          avg(({score} - CASE WHEN outcome = '{label}' THEN 1 ELSE 0 END) ** 2) AS brier_score FROM {NEXT_STAGES}"""
+        for score, label in SCORE_LABELS.items()
+    ),
+    "experiment_results": f"""
+        WITH enrolled AS (
+          SELECT client_id, variant, CAST(tstamp AS DATE) AS since FROM requests
+          WHERE {VALID_ID} AND variant IS NOT NULL AND opted_out IS NOT TRUE AND CAST(tstamp AS DATE) <= {AS_OF}
+          QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY tstamp, request_id) = 1),
+        visitors AS (
+          SELECT e.client_id, any_value(variant) AS variant, {BOUGHT} AS buyer, coalesce({SPENT}, 0) AS revenue
+          FROM enrolled e LEFT JOIN {SESSION_FEATURES} s ON s.client_id = e.client_id AND s.day_of_data_capture >= since GROUP BY 1)
+        SELECT variant, count(*) AS visitors, count(*) FILTER (buyer) AS buyers, sum(revenue) AS revenue,
+          count(*) FILTER (buyer) / count(*) AS conversion_rate FROM visitors GROUP BY variant""",
+    "visitor_retention": f"""
+        WITH firsts AS (
+          SELECT client_id, min(day_of_data_capture) AS since, CAST(date_trunc('week', min(day_of_data_capture)) AS DATE) AS cohort_week
+          FROM {INDEX_ROWS} WHERE session_index = 1 GROUP BY client_id),
+        weekly AS (
+          SELECT cohort_week, client_id, {BOUGHT} AS buyer, {SPENT} AS revenue,
+            CAST((CAST(date_trunc('week', day_of_data_capture) AS DATE) - cohort_week) // 7 AS INTEGER) AS weeks_later
+          FROM {SESSION_FEATURES} JOIN firsts USING (client_id) WHERE day_of_data_capture >= since GROUP BY cohort_week, client_id, weeks_later)
+        SELECT cohort_week, weeks_later, (SELECT count(*) FROM firsts f WHERE f.cohort_week = w.cohort_week) AS cohort_size,
+          count(*) AS visitors, count(*) FILTER (buyer) AS buyers, sum(revenue) AS revenue FROM weekly w GROUP BY cohort_week, weeks_later""",
+    "session_dropouts": f"""
+        SELECT day_of_data_capture, CASE
+            WHEN (client_id, day_of_data_capture, session_id) NOT IN (SELECT (client_id, day_of_data_capture, session_id) FROM {SESSION_FEATURES})
+              THEN 'bad_row'
+            WHEN (client_id, session_id) NOT IN (SELECT (client_id, session_id) FROM {INDEX_ROWS}) THEN 'no_index'
+            WHEN (client_id, session_id) NOT IN (SELECT (client_id, session_id) FROM {HIT_FEATURES}) THEN 'no_hits'
+            WHEN (client_id, session_id) NOT IN (SELECT (client_id, session_id) FROM {STAGE_SETS}) THEN 'no_stages'
+            WHEN client_id NOT IN (SELECT client_id FROM {USERS_WITH_SESSION_COUNT}) THEN 'no_user'
+            WHEN client_id IN (SELECT client_id FROM {USER_ROLLUP} WHERE browser IS NULL) THEN 'no_browser'
+            ELSE 'kept' END AS reason, count(*) AS sessions
+        FROM (SELECT DISTINCT client_id, day_of_data_capture, session_id FROM sessions WHERE {IN_LOOKBACK}) GROUP BY ALL""",
+    "pull_completeness": f"""
+        WITH p AS (
+          SELECT *, json_valid(body) AS valid,
+            CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.reports[0].data.rows'), 0) END AS n_rows,
+            CASE WHEN json_valid(body) THEN coalesce(CAST(json_extract_string(body, '$.reports[0].data.rowCount') AS BIGINT), 0) END AS row_count
+          FROM report_pages),
+        counted AS (
+          SELECT * FROM p WHERE valid QUALIFY row_number() OVER (
+            PARTITION BY day_of_data_capture, report_type, segment, page_token ORDER BY pulled_at DESC, page_id DESC) = 1),
+        pulls AS (
+          SELECT DISTINCT day_of_data_capture, t AS report_type, s AS segment FROM report_pages,
+            unnest({list(specs.REPORT_TYPES)}) a(t), unnest({list(specs.SEGMENTS)}) b(s)
+          UNION SELECT day_of_data_capture, report_type, segment FROM report_pages)
+        SELECT day_of_data_capture, report_type, segment,
+          (SELECT count(*) FROM p WHERE (p.day_of_data_capture, p.report_type, p.segment) = (x.day_of_data_capture, x.report_type, x.segment)) AS pages,
+          (SELECT count(*) FROM p WHERE NOT valid
+            AND (p.day_of_data_capture, p.report_type, p.segment) = (x.day_of_data_capture, x.report_type, x.segment)) AS broken_pages,
+          coalesce(sum(n_rows), 0) AS received_rows, coalesce(max(row_count), 0) AS expected_rows,
+          CASE WHEN count(page_id) = 0 THEN 'missing' WHEN sum(n_rows) < max(row_count) THEN 'incomplete' ELSE 'complete' END AS status
+        FROM pulls x LEFT JOIN counted USING (day_of_data_capture, report_type, segment) GROUP BY ALL""",
+    "feature_drift": f"""
+        WITH v AS ({_drift_values('current', '', IN_LOOKBACK)} UNION ALL {_drift_values('training', 'training_', TRAINING_WINDOW)}),
+        binned AS (SELECT *, greatest(0, least(9, floor(10 * (v - lo) / (hi - lo)))) AS bin FROM v),
+        totals AS (
+          SELECT feature, count(*) FILTER (side = 'current') AS c, count(*) FILTER (side = 'training') AS t,
+            count(*) FILTER (side = 'current' AND (v < lo OR v > hi)) AS clipped FROM v GROUP BY feature),
+        shares AS (
+          SELECT feature, c, t, clipped, (count(*) FILTER (side = 'current' AND binned.bin = i) + 0.5) / (c + 5) AS p,
+            (count(*) FILTER (side = 'training' AND binned.bin = i) + 0.5) / (t + 5) AS q
+          FROM binned JOIN totals USING (feature), range(10) r(i) GROUP BY feature, c, t, clipped, i)
+        SELECT feature, c AS current_values, t AS training_values, CASE WHEN c > 0 THEN clipped / c END AS clipped_share,
+          sum((p - q) * ln(p / q)) AS psi FROM shares GROUP BY feature, c, t, clipped""",
+})
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return dict(SQL)

@@ -6,13 +6,13 @@ import os
 import duckdb
 import pytest
 
-from stagecast.plans import daily, jobs
+from stagecast.plans import daily, insights, jobs
 from stagecast.plans.reference_sql import all_sql
 from stagecast.streaming import ingest, lookups
 from stagecast.testing import diff, row_multiset
 from conftest import data_dir
 
-MODULES = (jobs, daily, ingest, lookups)
+MODULES = (jobs, insights, daily, ingest, lookups)
 JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in all_sql()}
 
 
