@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from stagecast.llm.shared import texts_of
 
-_WORD = re.compile(r"\w+")
+# Scripts that put no blanks between words: Thai to Burmese, Khmer, kana and Chinese characters. Each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
 
@@ -33,10 +35,17 @@ class Item(NamedTuple):
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; single characters where a script has no blanks between words."""
     return _WORD.findall(text.lower())
 
 
+def shingles_of(text: str, size: int) -> frozenset[tuple[str, ...]]:
+    """The runs of ``size`` words of an item. A shorter item is one run of all its words, but one word is no passage."""
+    words = words_of(text)
+    size = min(size, len(words))
+    return frozenset(zip(*(words[k:] for k in range(size)))) if size > 1 else frozenset()
+
+
 def sketch(item: Item, containment: float) -> list[tuple[str, ...]]:
     """The item's shingles with the least hashes, enough for its size class that one is in every document that contains it.
 
@@ -56,16 +65,19 @@ class Index:
         for i, item in enumerate(items):
             for shingle in sketch(item, containment):
                 self.sketched[shingle].append(i)
-        self.last_words = {shingle[-1] for shingle in self.sketched}
+        self.sizes = {shingle[-1]: set() for shingle in self.sketched}  # by last word, how long the shingles are that end with it
+        for shingle in self.sketched:
+            self.sizes[shingle[-1]].add(len(shingle))
 
     def contained(self, text: str) -> list[dict]:
         """The items that a text contains, with the exact share of their shingles that it has."""
         words, size = words_of(text), self.size
-        ends = [i for i, word in enumerate(words) if word in self.last_words]
-        found = {i for end in ends for i in self.sketched.get(tuple(words[end + 1 - size : end + 1]), ())}
+        ends = [(i + 1, n) for i, word in enumerate(words) if word in self.sizes for n in self.sizes[word] if n <= i + 1]
+        found = {i for end, n in ends for i in self.sketched.get(tuple(words[end - n : end]), ())}
         if not found:
             return []
         own = set(zip(*(words[i:] for i in range(size))))
+        own.update(s for i in found for s in self.items[i].shingles if len(s) < size)  # found, so the text has it whole
         shares = {i: len(self.items[i].shingles & own) / len(self.items[i].shingles) for i in sorted(found)}
         return [{"item_id": self.items[i].item_id, "containment": s} for i, s in shares.items() if s >= self.containment]
 
@@ -84,14 +96,14 @@ def find_test_items(
 
     Items go to the tasks in blocks of at most ``block``; a larger benchmark
     takes more columns in the same pass over the documents.  An item
-    that repeats another under its own id is reported as well.  Items of fewer than
-    ``size`` words, empty ones included, are no evidence of a leak and match nothing; null
-    and empty texts contain nothing.
+    that repeats another under its own id is reported as well.  An item of fewer than
+    ``size`` words is contained where all its words follow each other.  Items of one word, and
+    empty ones, are no evidence of a leak and match nothing; null and empty texts contain nothing.
     """
     parts = []
     items = benchmark.select(F.col(item_id).cast("long"), F.coalesce(F.col(item_text), F.lit(""))).distinct()
     for rows in _blocks(items, block):
-        known = [Item(i, frozenset(zip(*(words_of(t)[k:] for k in range(size))))) for i, t in rows]
+        known = [Item(i, shingles_of(t, size)) for i, t in rows]
         parts.append(_probe([item for item in known if item.shingles], size, containment)(F.col(text)))
     found = F.array_sort(F.concat(*parts)) if parts else F.array().cast("array<struct<item_id:long,containment:double>>")
     return docs.withColumn("test_items", found)

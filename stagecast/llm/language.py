@@ -33,6 +33,11 @@ class Model(NamedTuple):
     triples: np.ndarray
 
 
+def language_code(label: Column) -> Column:
+    """The language of a label without its region or script: ``en`` for ``EN``, ``en-US`` and ``en_GB``; empty for a null."""
+    return F.regexp_extract(F.lower(F.coalesce(label.cast("string"), F.lit(""))), r"^\s*([^\s_-]*)", 1)
+
+
 def triples(text: str) -> np.ndarray:
     """Hashes of the text's letter triples: lower case, with everything between words as one blank."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
@@ -61,15 +66,18 @@ def fit(
 ) -> Model:
     """Learn every language that is declared on at least ``least_texts`` texts, however large the corpus.
 
+    Labels such as ``en``, ``EN`` and ``en-US`` are one language.  ``identify`` believes the declarations of languages
+    that have fewer texts, because it can't check them.
+
     It uses all texts of a language, or about ``max_texts`` picked by a hash of the
     text if there are more.  A wrong label now and then does no harm.  Without any
     labelled text only the unknown language is left.
     """
-    labelled = texts.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
-    labelled = labelled.where("language IS NOT NULL AND text IS NOT NULL")
+    labelled = texts.select(language_code(F.col(language)).alias("language"), F.col(text).alias("text"))
+    labelled = labelled.where("language != '' AND text IS NOT NULL")
     declared = labelled.groupBy("language").count()
     learnt = declared.where(F.col("count") >= least_texts).orderBy("language").collect()
-    languages = [row.language for row in learnt if row.language.strip()]
+    languages = [row.language for row in learnt if row.language != UNKNOWN]
     picked = labelled.where(F.col("language").isin(languages))
     large = {row.language: int(2**52 * max_texts / row["count"]) for row in learnt if row["count"] > max_texts}
     if large:
@@ -124,14 +132,15 @@ def identify(
     ``declared`` and ``host`` are columns that may be null or empty; without them
     the text and the mix of all texts decide.  A text without letters gets the language
     that the other evidence favours.  Text unlike every known language is
-    ``und``.  ``weight`` is how many texts a host needs before its own
+    ``und``, unless a language is declared that the model hasn't learnt: that can't be checked, so it is
+    believed, with a null probability, where no known language is likelier than all others together.  ``weight`` is how many texts a host needs before its own
     mix counts as much as its domain's.  Input columns with these two names are replaced.
     """
     n = len(model.languages)
     evidence, keys, said = free_name(docs, "evidence"), free_name(docs, "address"), free_name(docs, "declared")
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("language", "language_probability")])
     levels = F.struct(*[c.alias(k) for k, c in _levels(F.lit(None) if host is None else host).items()])
-    declaration = F.lower(F.coalesce((F.lit("") if declared is None else declared).cast("string"), F.lit("")))
+    declaration = language_code(F.lit("") if declared is None else declared)
     clued = docs.withColumns({said: declaration, keys: levels})
 
     likeliest = lambda logs: F.array_position(logs, F.array_max(logs)) - 1
@@ -165,9 +174,16 @@ def identify(
     spread = F.aggregate(fused, F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - best))
     named = F.element_at(F.array(*map(F.lit, model.languages)), F.array_position(fused, best).cast("int"))
     result = clued.withColumn(fused, logs)
-    return result.select(*docs.columns, named.alias("language"), (1 / spread).alias("language_probability"))
+    doubtful = (named == UNKNOWN) | (1 / spread < 0.5)
+    believed = ~F.col(said).isin("", *model.languages) & doubtful
+    rest = [F.col(f"`{c}`") for c in docs.columns]
+    return result.select(
+        *rest,
+        F.when(believed, F.col(said)).otherwise(named).alias("language"),
+        F.when(~believed, 1 / spread).alias("language_probability"),
+    )
 
 
 def is_known(least_probability: float = 0.5) -> Column:
-    """Whether ``identify`` found a language that the model knows, and is more sure of it than not."""
-    return (F.col("language") != UNKNOWN) & (F.col("language_probability") >= least_probability)
+    """Whether ``identify`` found a language and is more sure of it than not, or believes a declaration that can't be checked."""
+    return (F.col("language") != UNKNOWN) & F.coalesce(F.col("language_probability") >= least_probability, F.lit(True))

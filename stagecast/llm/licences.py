@@ -23,17 +23,19 @@ SENTENCES = {
     "copyright": r"(copyright|\(c\)|©) .*\b(19|20)\d\d\b.*",
     "spdx": r".*spdx[ -]license[ -]identifier:? \(?(?P<name>[a-z0-9.+-]+( (or|and|with) [a-z0-9.+-]+)*).*",
     "apache": r".*\b(licensed|released|available|distributed) under (the )?apache( software)? license,?( version| v)? ?(?P<version>\d(\.\d)?).*",
-    "mit": r".*\b(licensed|released|available|distributed) under (the |an )?(terms of the )?(mit|expat)( license)?",
+    "mit": r".*\b(licensed|released|available|distributed) under (the |an )?(terms of the )?(mit|expat)( license)?(?![\w/]).*",
     "bsd": r".*\b(licensed|released|available|distributed) under (the |an? )?(terms of the )?(?=.*\bbsd\b)(bsd[ -])?(?P<version>[234])[ -]?clause([ -]bsd)?( license)?",
     "mpl": r".*\b(under|subject to) the( terms of the)? mozilla public license,?( version| v\.?)? ?(?P<version>\d(\.\d)?).*",
     "cc0": r".*\b(cc0|public domain dedication)\b.*",
-    "cc": r".*\b(licensed|released|available|distributed) under (a |the )?(creative commons|cc)[ -](?P<name>by(-nc)?(-sa|-nd)?)[ -]?(?P<version>\d\.\d)?.*",
-    "gnu": r".*\b(licensed|released|available|distributed|redistribute it and/or modify it) under (the )?(terms of )?(the )?(?P<name>gnu (lesser |affero )?general public license),?( as published by the free software foundation[,;]?)?( either)?( version (?P<version>\d(\.\d)?))?",
-    "or-later": r"(either version (?P<version>\d) of the license, )?or( \(at your option\))? any later version",
+    "cc": r".*\b(licensed|released|available|distributed) under (a |the )?(creative commons|cc)[ -](?P<name>(by|attribution)([ -](nc|noncommercial|non-commercial))?([ -](sa|nd|sharealike|share-alike|noderivatives|noderivs))?)\b[ -]?(?P<version>\d\.\d)?.*",
+    "gnu": r".*\b(licensed|released|available|distributed|redistribute it and/or modify it) under (the )?(terms of )?(the )?(?P<name>gnu (lesser |affero )?general public license),?( as published by the free software foundation[,;]?)?( either)?(( version| v\.?) ?(?P<version>\d(\.\d)?).*)?",
+    "or-later": r"((.*\b)?version (?P<version>\d(\.\d)?) of the license, )?or( \(at your option\))? any later version",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted.*",
     "bsd-names": r"(neither the name of|the name of) .* (may|be used) .*endorse or promote products.*",
+    "isc-grant": r"permission to use, copy, modify, and(/or)? distribute this software for any purpose with or without fee is hereby granted.*",
+    "unlicense": r"this is free and unencumbered software released into the public domain.*",
     "as-is": r"(the|this) software is provided (by .*)?\"?as is\"?.*",
     "other": r".*\b(licensed under|released under (the|a)\b.* licen[cs]e|under the terms of|permission is (hereby )?granted).*",
 }
@@ -42,6 +44,8 @@ SENTENCES = {
 RULES = [
     ("{name}", ("spdx",)),
     ("MIT", ("copyright?", "all-rights?", "mit-grant", "mit-notice?", "as-is?")),
+    ("ISC", ("copyright?", "all-rights?", "isc-grant", "as-is?")),
+    ("Unlicense", ("unlicense", "as-is?")),
     ("BSD-3-Clause", ("copyright?", "all-rights?", "bsd-grant", "bsd-names", "as-is?")),
     ("BSD-2-Clause", ("copyright?", "all-rights?", "bsd-grant", "as-is?")),
     ("{name}-{version}-or-later", ("gnu", "or-later")),
@@ -62,6 +66,17 @@ GNU_NAMES = {
     "gnu affero general public license": "AGPL",
 }
 
+# Parts of Creative Commons names, written out.
+COMMONS_NAMES = {
+    "attribution": "by",
+    "non-commercial": "nc",
+    "noncommercial": "nc",
+    "share-alike": "sa",
+    "sharealike": "sa",
+    "noderivatives": "nd",
+    "noderivs": "nd",
+}
+
 # Every sentence pattern but the copyright line needs one of these, so other texts are not split at all.
 CUES = ("licen", "all rights reserved", "permission", "redistribution", "cc0", "public domain", "as is", "terms of", "later version", "endorse")
 
@@ -166,6 +181,10 @@ def scan(text: str) -> list[Finding]:
             if (end := _fit(rule, names, i)) > i:
                 said = {k: v for _, groups, *_ in known[i:end] for k, v in groups.items() if v}
                 name = said.get("name", "")
+                if names[i] == "cc":
+                    for written, short in COMMONS_NAMES.items():
+                        name = name.replace(written, short)
+                    name = name.replace(" ", "-")
                 said["name"] = GNU_NAMES.get(name) or (_tag(name) if names[i] == "spdx" else name.upper())
                 found.append(Finding(licence.format_map(_Blank(said)).rstrip("-"), names[i:end], known[i][2], known[end - 1][3]))
                 i = end

@@ -32,6 +32,17 @@ ASIDE_NAMES = re.compile(
     r"social|related|login|search|form|complementary|contentinfo|dialog)(?:$|[\s_-])",
     re.I,
 )
+# Words of those that also begin names of topics, such as side-effects or form-and-function: only these endings make them a part of the layout.
+TOPIC_NAMES = re.compile(
+    r"(?<!\S)(?:side|form|search|share|social|related|notice|alert|header|login|replies|promo\w*|banner|menu)"
+    r"[_-](?!(?:bar|box|nav|menu|area|wrap|wrapper|container|block|links?|list|items?|icons?|buttons?|widget|section|panel|content|inner|top|bottom|left|right|main|site|\d+)(?![a-z]))\S*",
+    re.I,
+)
+# What an article's own class may say against it. Its other words are topics and states, as in category-social or comment-open.
+ATTACHED_NAMES = re.compile(r"(?<!\S)(?:comment|comment-body|reply|ads?|advert\w*|sponsored|promo|teaser)(?!\S)", re.I)
+# Inline elements with such a class are left out of the text around them.
+ADVERT_NAMES = re.compile(r"(?<!\S)(?:ads?|advert\w*|sponsored)(?!\S)", re.I)
+INLINE = ("span", "a", "b", "i", "em", "strong", "small", "ins", "font", "label", "mark")
 # Class names that tell what else a layout has, such as has-sidebar, say nothing about the element's own text.
 LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:(?:has|have|with|without|no)[_-]|content[_-]+sidebar|sidebar[_-]+content)\S*", re.I)
 # Elements that hold the main text, also inside a branch that declares something else.
@@ -53,6 +64,14 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
+_NUMBER = re.compile(r"\d+")
+
+
+def _names(attributes: str | None) -> str:
+    """The classes, id and role of an element."""
+    return " ".join(sorted(n.strip("\"'") for n in _NAMES.findall(attributes or "")))
+
+
 class Block(NamedTuple):
     """A block of text, the path of elements it stands in, and what those say: True main text, False not, None nothing."""
 
@@ -89,11 +108,27 @@ def blocks(html: str) -> list[Block]:
             if open_[i][0] in within:
                 return
 
+    def declares_aside(tag: str, names: str) -> bool:
+        if tag == "article":
+            return bool(ATTACHED_NAMES.search(names))
+        return tag not in ("html", "body", "main") and bool(ASIDE_NAMES.search(TOPIC_NAMES.sub("", LAYOUT_NAMES.sub("", names))))
+
     at = 0
+    advert, depth = "", 0  # the inline element that is left out, and how many of its kind are open in it
     for token in _TOKEN.finditer(html):
-        pending.append(html[at : token.start()])
+        if not advert:
+            pending.append(html[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if advert and tag == advert:
+            depth += -1 if token["end"] else 1
+            advert = advert if depth else ""
+            continue
+        if tag in INLINE and not (advert or token["end"]) and ADVERT_NAMES.search(_names(token["attributes"])):
+            advert, depth = tag, 1
+            continue
+        if tag in BLOCKS:
+            advert = ""  # it was never closed
         if tag == "br":
             pending.append(" ")
         if tag not in BLOCKS:
@@ -106,15 +141,17 @@ def blocks(html: str) -> list[Block]:
             close("p", ("article", "section", "div", "td", "li", "blockquote"))
         if tag in ENDED_BY:
             close(tag, ENDED_BY[tag])
-        names = " ".join(sorted(n.strip("\"'") for n in _NAMES.findall(token["attributes"] or "")))
+        names = _names(token["attributes"])
         declared = open_[-1][2]
-        if tag in ASIDE or (names and tag not in ("html", "body", "main") and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))):
+        if tag in ASIDE or (names and declares_aside(tag, names)):
             declared = False
         elif tag == "main" or (tag == "article" and not _is_attached(open_)):
             declared = True
         if tag not in VOID:
-            open_.append((tag, f"{open_[-1][1]}/{tag}" + (f"[{names}]" if names else ""), declared))
-    pending.append(html[at:])
+            # Numbers in names are those of pages and posts, and what the page's body is called differs as well.
+            style = "" if tag in ("html", "body") else _NUMBER.sub("0", names)
+            open_.append((tag, f"{open_[-1][1]}/{tag}" + (f"[{style}]" if style else ""), declared))
+    pending.append("" if advert else html[at:])
     flush()
     return found
 
@@ -147,18 +184,19 @@ def _read_page(html: str) -> dict:
     return {"blocks": [block._asdict() for block in kept], "nodes": nodes}
 
 
-def _importance(read: DataFrame, host: str, page: str, least_pages: int, style_weight: float) -> DataFrame:
-    """Importance from 0 to 1 of each content node of each host, where enough pages have it.
+def _importance(read: DataFrame, host: str, page: str, doubt: float, style_weight: float) -> DataFrame:
+    """Importance from 0 to 1 of each content node of each host.
 
     It is the entropy of the node's texts over its pages, 1 if they all differ and 0
     if they are all the same, mixed with that of the child sequences of the element
-    around it.  Copies of a page count once.
+    around it.  Copies of a page count once.  Few pages tell little, so the entropy is mixed with
+    ``doubt`` more pages that all differ.
     """
     seen = read.select(host, page, F.explode("read.nodes").alias("node")).select(host, page, "node.*").distinct()
     values = seen.groupBy(host, "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
     spread = values.groupBy(host, "path", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.ln("n")).alias("n_log_n"))
-    spread = spread.where(F.col("n") >= least_pages)
-    spread = spread.withColumn("entropy", (F.ln("n") - F.col("n_log_n") / F.col("n")) / F.ln("n"))
+    entropy = F.when(F.col("n") > 1, (F.ln("n") - F.col("n_log_n") / F.col("n")) / F.ln("n")).otherwise(1.0)
+    spread = spread.withColumn("entropy", (F.col("n") * entropy + doubt) / (F.col("n") + doubt))
     content = spread.where("kind = 'content'").select(host, "path", F.col("entropy").alias("content"))
     content = content.withColumn("parent", F.regexp_replace("path", "/[^/]*$", ""))
     style = spread.where("kind = 'style'").select(host, F.col("path").alias("parent"), F.col("entropy").alias("style"))
@@ -172,14 +210,14 @@ def extract_main_text(
     html: str = "html",
     url: str = "url",
     least_importance: float = 0.4,
-    least_pages: int = 8,
+    doubt: float = 2.0,
     style_weight: float = 0.2,
 ) -> DataFrame:
     """``pages`` without ``html`` and with ``text``: the main text, its blocks in page order with an empty line between them.
 
     Null and empty pages, and pages with nothing but menus and the like, have an
-    empty text.  Nodes on fewer than ``least_pages`` different pages of a host are kept: too few to
-    tell.  Pages without a host share one tree.  An input column named ``text`` is replaced.
+    empty text.  The fewer pages a host has, the more alike they must be for a branch to go: with the
+    given ``doubt``, a text goes that is the same on four pages.  Pages without a host share one tree.  An input column named ``text`` is replaced.
     """
     rest = [c for c in pages.columns if c != html and c.lower() != "text"]
     host, page, cut = free_name(pages, "site"), free_name(pages, "page_hash"), free_name(pages, "cut")
@@ -190,7 +228,7 @@ def extract_main_text(
 
     columns = [F.struct(*rest).alias("page"), host_of(F.col(url)).alias(host), F.xxhash64(html).alias(page)]
     read = stored(pages.select(*columns, read_pages(F.col(html)).alias("read")), "pages-read")
-    unimportant = _importance(read, host, page, least_pages, style_weight).where(F.col("importance") < least_importance)
+    unimportant = _importance(read, host, page, doubt, style_weight).where(F.col("importance") < least_importance)
     # The list of a host is its page template, not its pages.  Written first, so that the planner knows its size.
     unimportant = stored(unimportant.groupBy(host).agg(F.collect_set("path").alias(cut)), "branches-cut")
     joined = read.join(unimportant, host, "left")

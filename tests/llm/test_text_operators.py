@@ -261,3 +261,76 @@ def test_near_duplicates_with_shared_and_missing_ids(spark):
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     expected = [(1, prose(1, 200)), (1, prose(2, 200)), (3, prose(3, 200)), (None, prose(4, 200)), (None, prose(5, 200))]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
+def test_column_names_with_dots_pass_the_near_duplicate_stage(spark):
+    docs = spark.createDataFrame([(1, prose(1, 200), "x"), (2, prose(1, 200), "y")], "doc_id BIGINT, text STRING, `a.b` STRING")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == ["doc_id", "text", "a.b"] and [r[2] for r in kept.collect()] == ["x"]
+
+
+def test_labels_of_one_language_and_rare_languages_survive(spark):
+    rows = [(i, prose(i, 60), ["en", "EN", "en-US", " en_GB"][i % 4], "a") for i in range(300)]
+    rows += [(1000 + i, "vanha mies ja meri eivät ole kaukana pienestä talosta jonka ikkunat ovat punaiset " * 3, "fi", "a") for i in range(2)]
+    rows += [(1002, "ο γέρος και η θάλασσα δεν είναι μακριά από το μικρό σπίτι " * 3, "el", "a"), (1003, "これは日本語の文章です" * 9, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    assert language.fit(docs).languages == ["en", language.UNKNOWN]
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(300), 1000, 1001, 1002}
+    found = language.identify(docs, language.fit(docs), declared=F.col("lang")).where("doc_id = 1002").first()
+    assert (found.language, found.language_probability) == ("el", None)
+
+
+def test_short_and_unspaced_test_items(spark):
+    items = [(1, "水の沸点は何度ですか"), (2, "Who wrote Hamlet?"), (3, "yes"), (4, "一加一等于几")]
+    texts = [(1, "前書き。水の沸点は何度ですか。後書き"), (2, "they ask who wrote hamlet, yes"), (3, "who wrote the hamlet"), (4, "问题:一加一等于几?")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id BIGINT, text STRING"), spark.createDataFrame(items, "item_id BIGINT, text STRING")
+    found = decontaminate.find_test_items(docs, benchmark).collect()
+    assert {r.doc_id: [i.item_id for i in r.test_items] for r in found} == {1: [1], 2: [2], 3: [], 4: [4]}
+
+
+LGPL_NOTICE = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+ISC_TEXT = """Copyright (c) 2020, A. Body
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+
+
+def test_common_licence_statements(spark):
+    said = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Licensed under Creative Commons Attribution 4.0 International": ["CC-BY-4.0"],
+        "released under the Creative Commons Attribution-ShareAlike 4.0 license": ["CC-BY-SA-4.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the mitigation plan": ["unknown licence"],
+        LGPL_NOTICE: ["LGPL-2.1-or-later"],
+        ISC_TEXT: ["ISC"],
+        "": [],
+    }
+    docs = spark.createDataFrame([(t, 1) for t in said] + [(None, 1)], "text STRING, licences INT")
+    found = licences.find_licences(docs).collect()
+    assert {r.text or "": [f.licence for f in r.licences] for r in found} == said
+
+
+def test_names_that_are_topics_dont_remove_text():
+    texts = lambda html: [b.text for b in main_text.blocks(html) if b.declared is not False]
+    assert texts("<article class='post category-social comment-open'><p>Story</p></article>") == ["Story"]
+    assert texts("<article class=form><p>Story</p></article><section id=side-effects>More</section>") == ["Story", "More"]
+    assert texts("<p>Read <span class='ad'>buy <span>it</span> now</span> on</p>") == ["Read on"]
+    assert texts("<div id=comments><article class=comment>Reply</article></div><div class=share-buttons>Share</div>") == []
+
+
+def test_a_repeated_slogan_goes_although_the_body_names_its_page(spark):
+    page = "<body class='page page-id-{0}'><div class='post-{0}'><p>{1}</p></div><div class=s>Best shop in town</div></body>"
+    rows = [(i, "http://x.com/" + str(i), page.format(i, prose(i, 20))) for i in range(5)]
+    rows += [(9, "http://small.com/", page.format(9, prose(9, 20))), (10, None, None)]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: prose(i, 20) for i in range(5)} | {9: prose(9, 20) + "\n\nBest shop in town", 10: ""}
