@@ -7,6 +7,7 @@ session's shared folder, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +36,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return report.where("quality.kept").select("record.*")
 
 
+def _has_places(docs: DataFrame) -> bool:
+    """Whether each row can tell its file and its place there."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the least id, or one without an id if none has any.
 
-    Different texts may share an id, so a row's key is its id and two hashes of its text. Rows with equal keys are copies.
+    Different texts may share an id, so a row is known by its id and its place in the files; rows without such a place
+    are written first. Only the names of the rows to drop are joined with the documents.
     """
+    docs = docs if _has_places(docs) else stored(docs, "documents")
     key = free_name(docs, "row_key")
-    hashes = [F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("other_hash")]
-    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *hashes))
+    place = [F.xxhash64("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *place))
     found = simhash.near_duplicates(keyed, id_column=key, words=3, budget=3)
-    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    dropped = stored(found.where(F.col(key) != F.col("component_id")).select(key), "near-duplicates")
+    return keyed.join(dropped, key, "left_anti").drop(key)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
