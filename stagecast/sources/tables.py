@@ -135,3 +135,9 @@ class Tables:
         if name in LANDING_TABLES and exists(self.spark, table_path(self.base, name)):
             return read_table(self.spark, self.base, name).unionByName(newer)
         return newer
+
+    def replaced(self, tables: dict[str, DataFrame]) -> Tables:
+        """The same tables with others in place of some."""
+        other = Tables(self.spark, self.base, self.landed)
+        other._cache = {**self._cache, **tables}
+        return other
