@@ -171,10 +171,12 @@ class Conformed:
         self.counts = session_count(inputs.session_index, as_of)
         self.index_rows = current_session_index(inputs.session_index, as_of)
         self.swi = sessions_with_index(inputs.session_features, self.index_rows)
-        self.hits = keep(hits_with_products(inputs.hit_features, inputs.product_features), "hits_with_products")
+        joined = hits_with_products(inputs.hit_features, inputs.product_features)
+        self.hits = keep(joined, "hits_with_products")
         self.stage_sets = session_stage_sets(inputs.stages, as_of)
-        # Products never add or drop a session's hits, so completeness is decided without them.
-        self.complete_sessions = keep(complete_sessions(self.swi, inputs.hit_features, self.stage_sets), "complete_sessions")
+        # Products never add or drop a session's hits, so they are joined for completeness only if that is done already.
+        present = inputs.hit_features if self.hits is joined else self.hits
+        self.complete_sessions = keep(complete_sessions(self.swi, present, self.stage_sets), "complete_sessions")
         self.uwsc = users_with_session_count(inputs.user_features, self.counts)
         self.complete_clients = keep(complete_clients(self.uwsc, self.complete_sessions), "complete_clients")
 

@@ -47,3 +47,7 @@ def test_projection_reads_only_needed_columns(spark):
     plan = formatted(df)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("json" not in s for s in schemas)
+
+
+def test_complete_sessions_dont_read_products(spark):
+    assert "product_info" not in formatted(jobs.complete_sessions(spark, data_dir("sf0.001")))
