@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,8 @@ class BucketedTable:
 
     def _numbers(self) -> list[int]:
         fs, folder = file_system(self.spark, f"{self.path}/versions")
-        if not fs.exists(folder):
+        table = folder.getParent()
+        if not (fs.exists(table) and fs.getFileStatus(table).isDirectory() and fs.exists(folder)):
             return []
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
         return sorted(int(name) for name in names if name.isdigit())
