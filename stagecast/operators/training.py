@@ -85,7 +85,7 @@ def loss_and_gradients(rows: list[dict], w: dict[str, np.ndarray]) -> tuple[floa
     steps = int(sizes.max())
     hits = [h for r in rows for h in r["hits"]]
     lengths = np.maximum([len(h) for h in hits], 1)
-    x1 = _padded(hits, specs.HIT_WIDTH, int(lengths.max()))
+    x1 = np.nan_to_num(_padded(hits, specs.HIT_WIDTH, int(lengths.max())))
     states1, kept1 = lstm(x1, lengths, w["lstm1.weight_ih"], w["lstm1.weight_hh"], w["lstm1.bias_ih"])
     filled = np.arange(steps) < sizes[:, None]
     embedded = np.zeros((len(rows), steps, specs.HIDDEN))
