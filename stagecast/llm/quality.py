@@ -1,7 +1,8 @@
 """Quality rules for documents: repetition and length first, then how far a text's make-up diverges from its language.
 
 A language's reference is the mix of character classes and of common words over
-all documents that declare it.  A document's own mixes are compared with
+all documents that declare it, filled up from the languages of the same script as
+long as it has few words of its own.  A document's own mixes are compared with
 it by Jensen-Shannon distance (0: equal, 1: nothing in common).  Text in capitals, tables
 of fragments or symbol noise keep their words' letters but not these proportions.
 """
@@ -12,7 +13,6 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagecast.llm.language import language_code
 from stagecast.llm.shared import rows_as, stored, texts_of
 
 BLANKS = " \t\n\r\x0b\x0c"
@@ -37,10 +38,11 @@ class Limits(NamedTuple):
 
 
 class Reference(NamedTuple):
-    """A language's shares of the character classes and of each common word."""
+    """A language's shares of the character classes and of each common word; ``own`` of it comes from the language itself."""
 
     classes: np.ndarray
     words: dict[str, float]
+    own: float = 1.0
 
 
 @cache
@@ -100,10 +102,41 @@ def _tally(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.Recor
 _TALLY = pa.struct([("language", pa.string()), ("kind", pa.string()), ("item", pa.string()), ("n", pa.int64())])
 
 
+def script_of(words: Counter) -> str:
+    """The script that most letters of some counted words are in, such as LATIN; empty without letters."""
+    letters: Counter = Counter()
+    for word, n in words.items():
+        for letter in filter(str.isalpha, word):
+            letters[unicodedata.name(letter, "").split(" ")[0]] += n
+    return min(letters, key=lambda k: (-letters[k], k), default="")
+
+
+def blend(classes: dict[str, np.ndarray], words: dict[str, Counter], totals: Counter, least: float, prior: int) -> dict[str, Reference]:
+    """References from counts by language: those of all languages of its script weigh as much as ``prior`` of a language's words.
+
+    Only words with a share of at least ``least`` stay.
+    """
+    scripts = {k: script_of(words[k]) for k in totals}
+    alike = {script: [k for k in sorted(totals) if scripts[k] == script] for script in set(scripts.values())}
+    usual = {}
+    for script, languages in alike.items():
+        n, seen = sum(totals[k] for k in languages), sum((words[k] for k in languages), Counter())
+        mix = sum(classes[k] for k in languages)
+        usual[script] = mix / mix.sum(), {w: c / n for w, c in seen.items() if c >= least * n}
+    references = {}
+    for k in sorted(totals):
+        own = totals[k] / (totals[k] + prior)
+        mix, shares = usual[scripts[k]]
+        blended = {w: own * words[k][w] / totals[k] + (1 - own) * shares.get(w, 0.0) for w in sorted({*words[k], *shares})}
+        common = {w: share for w, share in blended.items() if share >= least}
+        references[k] = Reference(own * classes[k] / classes[k].sum() + (1 - own) * mix, common, own)
+    return references
+
+
 def language_references(
-    docs: DataFrame, text: str = "text", language: str = "lang", common: float = 0.002, least_words: int = 2_000
+    docs: DataFrame, text: str = "text", language: str = "lang", common: float = 0.002, prior: int = 2_000
 ) -> dict[str, Reference]:
-    """References from all documents, for each declared language with at least ``least_words`` words, however large the others are.
+    """References from all documents, for each declared language that has any word (see ``blend`` for ``prior``).
 
     Common words have over ``common`` of a language's words.  Each batch
     reports the words above an eighth of that share, so a sum is short by less
@@ -111,23 +144,20 @@ def language_references(
     1 / common words for each language.
     """
     error = common / 8
-    rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"), F.col(text).alias("text"))
+    rows = docs.select(language_code(F.col(language)).alias("language"), F.col(text).alias("text"))
     sums = rows.mapInArrow(partial(_tally, error=error), "language string, kind string, item string, n long")
     sums = stored(sums.groupBy("language", "kind", "item").agg(F.sum("n").alias("n")), "language-sums")
-    totals = sums.where("kind = 'words' and n > 0")
-    large = {r.language: r.n for r in totals.where(F.col("n") >= least_words).collect()}
-    if not large:
-        return {}
-    total = F.create_map(*chain.from_iterable((F.lit(k), F.lit(n)) for k, n in large.items()))[F.col("language")]
-    wanted = sums.where(F.col("language").isin(list(large)))
-    wanted = wanted.where((F.col("kind") != "word") | (F.col("n") >= (common - error) * total))
-    classes, words = defaultdict(lambda: np.zeros(len(CLASSES))), defaultdict(dict)
+    sizes = sums.where("kind = 'words' AND n > 0").select("language", F.col("n").alias("total"))
+    wanted = sums.join(sizes, "language").where((F.col("kind") != "word") | (F.col("n") >= (common - error) * F.col("total")))
+    classes, words, totals = defaultdict(lambda: np.zeros(len(CLASSES))), defaultdict(Counter), Counter()
     for row in wanted.collect():
         if row.kind == "word":
-            words[row.language][row.item] = row.n / large[row.language]
-        elif row.kind in CLASSES:
+            words[row.language][row.item] = row.n
+        elif row.kind == "words":
+            totals[row.language] = row.n
+        else:
             classes[row.language][CLASSES.index(row.kind)] = row.n
-    return {k: Reference(classes[k] / classes[k].sum(), words[k]) for k in sorted(large)}
+    return blend(classes, words, totals, common - error, prior)
 
 
 def divergence(text: str, reference: Reference, counts: Counter | None = None) -> tuple[float, float]:
@@ -158,7 +188,9 @@ def judge(text: str, language: str | None, references: dict[str, Reference], lim
     """The counts of one text and the verdict on it, in the order of the report's fields.
 
     The text is held against its declared language and, if it is too far from that
-    one, against the others: a wrong declaration is no fault of the text.  If the declared
+    one, against the others: a wrong declaration is no fault of the text.  A declared language
+    with few words of its own can't tell much about which words are usual, so the distance of the
+    words counts by the share of the reference that is the language's own.  If the declared
     language has no reference, only the first rules decide.  The distances are those from
     the nearest reference, null for texts that were held against none.
     """
@@ -171,7 +203,8 @@ def judge(text: str, language: str | None, references: dict[str, Reference], lim
         counts = Counter(text.lower().split())
         for name in sorted(references, key=lambda k: k != language):
             found = divergence(text, references[name], counts)
-            excess = max(found[0] / limits.max_class_distance, found[1] / limits.max_word_distance)
+            weight = references[name].own if name == language else 1.0
+            excess = max(found[0] / limits.max_class_distance, weight * found[1] / limits.max_word_distance)
             if nearest is None or excess < nearest[0]:
                 nearest = excess, *found
             if excess <= 1:
@@ -202,4 +235,4 @@ def quality_report(
     def report(texts: pa.Array, languages: pa.Array) -> pa.Array:
         return rows_as(_REPORT, [judge(t, k, references, limits) for t, k in zip(texts_of(texts), languages.to_pylist())])
 
-    return docs.withColumn("quality", report(F.col(text), F.col(language).cast("string")))
+    return docs.withColumn("quality", report(F.col(text), language_code(F.col(language))))

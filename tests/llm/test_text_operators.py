@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from conftest import data_dir
 from stagecast.llm import decontaminate, language, licences, main_text, pieces, quality, sharding, simhash, toxicity, url_rules
 
 WORDS = "the of and a river stone walks under bright quiet morning with seven old birds near harbour lights while nobody counts".split()
@@ -183,13 +184,29 @@ def test_quality_of_rare_languages(spark):
     lone = [(2000, " ".join(draw.choices(words, k=400)), "fa")]
     docs = spark.createDataFrame(english + arabic + lone, "doc_id BIGINT, text STRING, lang STRING")
     references = quality.language_references(docs)
-    assert sorted(references) == ["ar", "en"]
-    assert all(quality.judge(text, lang, references)[-1] for _, text, lang in arabic)
+    assert sorted(references) == ["ar", "en", "fa"]
+    assert all(quality.judge(text, lang, references)[-1] for _, text, lang in [*arabic, *lone])
+    assert not quality.judge(" ".join(w + "!#%&" for w in lone[0][1].split()), "fa", references)[-1]
     # A language without a reference of its own is not held against others.
     assert quality.judge(lone[0][1], "fa", {"en": references["en"]})[-1]
     assert not quality.judge("short", "fa", references)[-1]
 
 
+@pytest.mark.parametrize("texts", [1, 3, 10, 40])
+def test_quality_of_a_language_with_few_texts(spark, texts):
+    """Clean texts stay and texts in capitals go, however few texts tell what the language looks like."""
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
+    rows = [r for r in docs.where("lang = 'es'").orderBy("doc_id").collect() if r.text and not quality.judge(r.text, "es", {})[5]]
+    whole = quality.language_references(docs)
+    few = [r for r in rows if quality.judge(r.text, "es", whole)[-1]][:texts]
+    spelt = spark.createDataFrame([(r.doc_id, r.text, ["es", "ES", "es-MX"][i % 3]) for i, r in enumerate(few)], docs.schema)
+    references = quality.language_references(docs.where("lang != 'es'").unionByName(spelt))
+    assert "es" in references and len(references) == len(whole)
+    kept = {r.doc_id for r in quality.quality_report(spelt, references).where("quality.kept").collect()}
+    assert kept == {r.doc_id for r in few}
+    assert not any(quality.judge(" ".join(w.upper() + "!!" for w in r.text.split()), "es", references)[-1] for r in few)
+
+
 MIT_TEXT = """MIT License
 
 Copyright (c) 2020 A. Body
