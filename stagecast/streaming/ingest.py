@@ -16,20 +16,12 @@ from pyspark.sql import functions as F
 from stagecast.plans.landing import land_pages
 from stagecast.session import run_dir
 from stagecast.sources import report_pages as pages
-from stagecast.sources.tables import SCHEMAS, Tables
+from stagecast.sources.tables import SCHEMAS, Tables, table_stream
 
 
-def page_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Report-page files arriving in ``folder`` as a stream with the declared schema.
-
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    that also holds other tables.
-    """
+def page_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Report-page files arriving in ``folder`` as a stream with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS["report_pages"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -54,8 +46,7 @@ def start_ingest(
 def incremental_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Ingest all report pages of ``base`` as a stream; return the landed records."""
     out = out.rstrip("/") if out else run_dir(spark, "incremental-landing")
-    stream = page_stream(spark, base, file_glob="report_pages.parquet")
-    query = start_ingest(spark, stream, out, f"{out}/_checkpoint", base=base)
+    query = start_ingest(spark, table_stream(spark, base, "report_pages"), out, f"{out}/_checkpoint", base=base)
     query.awaitTermination()
     current = spark.read.parquet(f"{out}/records")
     return pages.landing_output(current).where(F.col("report_type").isNotNull())

@@ -133,6 +133,13 @@ def test_stream_in_many_batches_with_restart_and_redelivery(spark, scratch_dir):
     assert row_multiset(streamed, COLS) == row_multiset(batch, COLS)
 
 
+def test_a_stream_reads_tables_in_folders_and_in_single_files(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    spark.read.parquet(f"{base}/report_pages.parquet").repartition(3).write.parquet(f"{scratch_dir}/report_pages.parquet")
+    from_file, from_folder = (row_multiset(ingest.incremental_ingest(spark, b).collect(), COLS) for b in (base, scratch_dir))
+    assert from_folder == from_file and sum(from_file.values()) > 0
+
+
 def test_backfill_lands_pages_of_days_that_are_landed_in_part(spark, scratch_dir):
     base, folder = data_dir("sf0.001"), os.path.join(scratch_dir, "tables")
     os.makedirs(folder)
