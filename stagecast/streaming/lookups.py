@@ -16,7 +16,7 @@ from stagecast.operators import audience
 from stagecast.plans.daily import append_access_log
 from stagecast.session import run_dir
 from stagecast.sources.store import latest_per_key
-from stagecast.sources.tables import SCHEMAS, read_table
+from stagecast.sources.tables import read_table, table_stream
 
 RESPONSE_COLUMNS = [
     "request_id", "status", "message", "prediction_date", *audience.SCORES,
@@ -57,9 +57,7 @@ def written_responses(spark: SparkSession, out: str) -> DataFrame:
 def streaming_lookups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Answer every request of ``base`` as a stream; return all responses written."""
     out = out.rstrip("/") if out else run_dir(spark, "streaming-lookups")
-    requests = (
-        spark.readStream.schema(SCHEMAS["requests"]).option("pathGlobFilter", "requests.parquet").parquet(base)
-    )
+    requests = table_stream(spark, base, "requests")
     query = start_lookups(spark, requests, lambda: read_table(spark, base, "prediction_store"), out, f"{out}/_checkpoint")
     query.awaitTermination()
     return written_responses(spark, out)

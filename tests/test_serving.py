@@ -95,6 +95,20 @@ def test_streaming_lookups_over_batches_restart_and_redelivery(spark, scratch_di
     assert got == expected
 
 
+def test_lookups_are_answered_from_tables_in_folders(spark, scratch_dir):
+    from conftest import data_dir
+    from stagecast.plans import jobs
+    from stagecast.streaming import lookups
+    from stagecast.testing import row_multiset
+
+    base = data_dir("sf0.001")
+    for name in ("requests", "prediction_store"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = lookups.streaming_lookups(spark, scratch_dir).collect()
+    expected = jobs.prediction_responses(spark, base).collect()
+    assert got and row_multiset(got, lookups.RESPONSE_COLUMNS) == row_multiset(expected, lookups.RESPONSE_COLUMNS)
+
+
 def test_publish_replaces_a_rerun_of_the_same_day(spark, scratch_dir):
     from stagecast.plans.daily import publish
 
