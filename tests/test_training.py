@@ -39,6 +39,17 @@ def test_gradients_equal_finite_differences():
             assert gradients[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-4, abs=1e-6), name
 
 
+def test_a_long_session_does_not_stretch_the_others():
+    draw = np.random.default_rng(2)
+    lengths = np.array([2, 500, 1, 3])
+    w_ih, w_hh, bias = (draw.normal(size=shape) for shape in ((120, 8), (120, 30), 120))
+    x = draw.normal(size=(lengths.sum(), 8))
+    states, steps = training.lstm(x, lengths, w_ih, w_hh, bias)
+    assert len(steps.gates) == lengths.sum()
+    alone, _ = training.lstm(x[503:], lengths[3:], w_ih, w_hh, bias)
+    assert states[503:] == pytest.approx(alone)
+
+
 def test_the_fitted_model_is_valid_and_learns(spark):
     rows = train_stage_model(spark, data_dir("sf0.01"))
     assert scoring.validate_weights(rows).first()["valid"]
