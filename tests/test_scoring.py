@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,14 @@ def test_a_nan_score_is_above_no_threshold(spark):
     assert [counts[s] for s in specs.OUTPUT_STAGES] == [0, 1, 0, 0, 1, 0]
     best = audience.best_stages(preds).collect()[0]
     assert (best["best_stage"], best["best_score"]) == (specs.OUTPUT_STAGES[4], 0.9)
+
+
+def test_long_sessions_are_embedded_in_small_parts():
+    # Made-up sessions: one of 20,000 hits among short ones, one without hits and one whose hits are null.
+    sizes = [3, 0, 20_000, None, *[50] * 1000]
+    hits = pa.array([None if n is None else [[0.5]] * n for n in sizes], pa.list_(pa.list_(pa.float64())))
+    batch = pa.record_batch({"session": pa.array(range(len(sizes))), "hits": hits})
+    parts = list(scoring.in_parts(batch))
+    assert [s for part in parts for s in part["session"].to_pylist()] == list(range(len(sizes)))
+    assert all(len(p["hits"].flatten()) <= scoring.HITS_AT_ONCE + 50 for p in parts if 2 not in p["session"].to_pylist())
+    assert [len(p) for p in scoring.in_parts(batch.slice(0, 0))] == [0]
