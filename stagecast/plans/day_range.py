@@ -2,17 +2,20 @@
 
 A session lies on one capture day, so its vectors, its hits and the first
 recurrent layer's result are the same whichever later day looks back at it.  They are
-computed once.  What does depend on the as-of day are sums and newest values per visitor, the
-cohorts, and the second recurrent layer: these run for all days together, with
-(as-of day, visitor) as the key.  So a visitor with very many sessions is spread over as many tasks
-as there are days.
+computed once.  Sums and newest values of a visitor change only on days when a row of its enters or
+leaves the lookback, so they are kept per stretch of days in between, and the cohorts add up
+stretches.  The second recurrent layer runs for all days together, with (as-of day, visitor) as the
+key, for the days on which the visitor is active.  So a visitor with very many sessions is spread
+over as many tasks as there are days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagecast import specs
@@ -29,59 +32,90 @@ def _view(as_of: Column) -> Column:
     return F.concat_ws(" ", as_of.cast("string"), F.col("client_id"))
 
 
-def _as_of() -> Column:
-    """The day of such a key."""
-    return F.substring("client_id", 1, 10)
+def visitor_states(run: FunnelRun, daily: DataFrame, active: DataFrame, first: dt.date, lookback: int) -> DataFrame:
+    """What the days ``since`` to ``until`` see of a visitor: sums and newest values of the lookback, session count and brand.
 
-
-def _seen_from(df: DataFrame, first: dt.date, last: dt.date, lookback: int | None = None) -> DataFrame:
-    """Each row once for every as-of day in ``[first, last]`` that sees its day; without ``lookback`` all later days do."""
-    start = F.greatest(F.col(DAY), F.lit(first))
-    stop = F.lit(last) if lookback is None else F.least(F.date_add(DAY, lookback), F.lit(last))
-    seen = df.where(start <= stop).withColumn("_as_of", F.explode(F.sequence(start, stop)))
-    return seen.withColumn("client_id", _view(F.col("_as_of"))).drop("_as_of")
-
-
-def _users(run: FunnelRun, first: dt.date, lookback: int) -> DataFrame:
-    """One row per visitor and as-of day: sums and newest values of its lookback, session count and brand."""
+    ``daily`` has the visitor's session totals by day.  A visitor has at most one row of each kind a day, so the
+    windows stay small.  ``active`` marks the rows whose first day is one of the visitor's active days.
+    """
     last = run.as_of
-    rolled = conform.user_rollup(_seen_from(run.user_features, first, last, lookback))
+    day, from_day = F.unix_date(DAY), F.unix_date(F.greatest(F.col(DAY), F.lit(first)))
 
+    users = run.user_features.select(
+        "client_id", day.alias("since"), F.struct(DAY, "device_category", "browser").alias("newest"),
+        "revenue_per_user", "transactions_per_user",
+    )
+    totals = daily.select("client_id", day.alias("since"), "transactions", "transaction_revenue", F.lit(True).alias("visited"))
+    leaving = [df.select("client_id", (F.col("since") + lookback + 1).alias("since")) for df in (users, totals)]
     # Rows from before the range are seen from every day, so they are reduced to one per visitor first.
-    from_day = F.greatest(F.col(DAY), F.lit(first)).alias(DAY)
-    index = conform.current_session_index(run.tables["session_index"], last)
-    index = index.groupBy("client_id", from_day).agg(F.max("session_index").alias("n"))
-    counts = _seen_from(index, first, last).groupBy("client_id").agg(F.max("n").alias("session_count"))
-
+    index = conform.current_session_index(run.tables["session_index"], last).groupBy("client_id", from_day.alias("since"))
+    index = index.agg(F.max("session_index").alias("session_count"), F.lit(True).alias("indexed"))
     brands = latest_per_key(run.tables["users_mobile_brand"].where(day_between(None, last)), specs.LANDING_KEYS["users_mobile_brand"])
-    brands = brands.groupBy("client_id", from_day).agg(F.max(F.struct(DAY, "mobile_device_branding")).alias("newest"))
-    newest = _seen_from(brands, first, last).groupBy("client_id").agg(F.max("newest").alias("newest"))
-    brand = newest.select("client_id", "newest.mobile_device_branding")
-    return conform.users_with_brand(rolled.join(counts, "client_id"), brand)
+    brands = brands.groupBy("client_id", from_day.alias("since")).agg(F.max(F.struct(DAY, "mobile_device_branding")).alias("brand"))
+    marks = active.select("client_id", F.unix_date("as_of").alias("since"), F.lit(True).alias("active"))
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [users, totals, index, brands, marks, *leaving])
+
+    visitor = Window.partitionBy("client_id").orderBy("since")
+    recent, so_far = visitor.rangeBetween(-lookback, 0), visitor.rangeBetween(Window.unboundedPreceding, 0)
+    newest = F.max("newest").over(recent)
+    states = changes.where(F.col("client_id").isNotNull()).select(
+        "client_id",
+        F.greatest("since", F.unix_date(F.lit(first))).alias("since"),
+        F.least(F.lead("since").over(visitor) - 1, F.unix_date(F.lit(last))).alias("until"),
+        newest.isNotNull().alias("_known"),
+        newest["device_category"].alias("device_category"),
+        newest["browser"].alias("browser"),
+        *[F.sum(c).over(recent).alias(c) for c in ("revenue_per_user", "transactions_per_user", "transactions", "transaction_revenue")],
+        F.max("visited").over(recent).alias("visited"),
+        F.max("session_count").over(so_far).alias("session_count"),
+        F.max("indexed").over(so_far).alias("_indexed"),
+        F.coalesce(F.max("brand").over(so_far)["mobile_device_branding"], F.lit(conform.NOT_SET)).alias("mobile_device_branding"),
+        F.max("active").over(visitor.rangeBetween(0, 0)).alias("active"),
+    )
+    return states.where("since <= until AND _known AND _indexed").drop("_known", "_indexed")
 
 
-def predictions_by_day(run: FunnelRun, first: dt.date, lookback: int) -> DataFrame:
+def predictions_by_day(run: FunnelRun, first: dt.date, lookback: int, days: Sequence[dt.date] | None = None) -> DataFrame:
     """What daily runs from ``first`` to the run's own as-of day predict, each looking back ``lookback`` days.
 
-    The run's own lookback must reach from its as-of day to ``lookback`` days before ``first``.
+    With ``days`` only runs of these days count.  The run's own lookback must reach from its as-of day to
+    ``lookback`` days before ``first``.
     """
     last = run.as_of
     keys = ["client_id", "session_id"]
-    days = run.keep(run.session_features.groupBy(*keys).agg(F.min(DAY).alias(DAY)), "session_days")
+    active = scoring.active_days(run.tables["users"], first, last).withColumnRenamed(DAY, "as_of")
+    active = run.keep(active if days is None else active.where(F.col("as_of").isin(list(days))), "active_days")
 
-    users = run.keep(_users(run, first, lookback), "users_by_day")
-    daily = run.consistent.sessions.join(days, keys).groupBy("client_id", DAY)
-    daily = daily.agg(F.sum("transactions").alias("transactions"), F.sum("transaction_revenue").alias("transaction_revenue"))
-    totals = features.client_session_totals(_seen_from(daily, first, last, lookback))
-    per_client = users.select("client_id", "mobile_device_branding", "browser").join(totals, "client_id")
-    per_client = run.keep(per_client.withColumn("as_of", _as_of()), "cohort_inputs")
-    vectors = features.user_vectors(features.join_cohorts(users.withColumn("as_of", _as_of()), per_client, within=["as_of"]))
+    session_days = run.session_features.groupBy(*keys).agg(F.min(DAY).alias(DAY))
+    sessions = run.keep(run.conformed.consistent().sessions.join(session_days, keys), "sessions_clean")
+    daily = sessions.groupBy("client_id", DAY).agg(
+        F.sum("transactions").alias("transactions"), F.sum("transaction_revenue").alias("transaction_revenue")
+    )
+    states = run.keep(visitor_states(run, run.keep(daily, "session_totals"), active, first, lookback), "visitor_states")
 
-    embedded = run.keep(scoring.session_embeddings(run.session_rows, run.model).join(days, keys), "embedded")
-    active = scoring.active_days(run.tables["users"], first, last).withColumnRenamed(DAY, "as_of")
+    # Visitors of the same brand and browser that are seen over the same days add up before the days are told apart.
+    alike = states.where("visited").groupBy("since", "until", "mobile_device_branding", "browser").agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("transaction_revenue").alias("transaction_revenue"),
+        F.count(F.lit(1)).alias("visitors"),
+    )
+    by_day = run.keep(alike.withColumn("as_of", F.explode(F.sequence("since", "until"))), "cohort_inputs")
+    users = states.where("active").drop("transactions", "transaction_revenue").withColumnRenamed("since", "as_of")
+    users = features.join_cohorts(users, by_day, within=["as_of"], visitors="visitors")
+    vectors = features.user_vectors(users.withColumn("client_id", _view(F.date_from_unix_date("as_of"))))
+
+    # These are the complete sessions of complete visitors, so hits and stages are cut to them in one join.
+    scored_sessions = run.keep(conform.restrict(sessions, active, "client_id"), "active_sessions")
+    hits = conform.restrict(run.conformed.hits, scored_sessions, keys).drop(DAY)
+    stages = conform.restrict(run.conformed.stage_sets, scored_sessions, keys).withColumnRenamed("stage_label", "shopping_stage")
+    rows = features.session_rows(conform.ConsistentTables(users, scored_sessions, hits, stages))
+    rows = rows.join(scored_sessions.groupBy(*keys).agg(F.min(DAY).alias(DAY)), keys)
+    embedded = run.keep(scoring.session_embeddings(rows, run.model, also=[DAY]), "embedded")
     seen = F.col("as_of").between(F.col(DAY), F.date_add(DAY, lookback))
     histories = embedded.join(active, "client_id").where(seen).withColumn("client_id", _view(F.col("as_of"))).drop("as_of", DAY)
     scored = scoring.session_stream_scores(histories, vectors, run.model).where("is_last")
     return scored.select(
-        F.substr("client_id", F.lit(12)).alias("client_id"), _as_of().cast("date").alias("prediction_date"), *specs.OUTPUT_STAGES
+        F.substr("client_id", F.lit(12)).alias("client_id"),
+        F.substring("client_id", 1, 10).cast("date").alias("prediction_date"),
+        *specs.OUTPUT_STAGES,
     )
