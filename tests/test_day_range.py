@@ -1,12 +1,16 @@
-"""Scoring many days together: what it keeps per visitor."""
+"""Scoring many days together: what it keeps per visitor, and that the lookback is decoded once."""
 
 import datetime as dt
+import os
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from stagecast.operators import decode
+from stagecast.plans import daily
 from stagecast.plans.day_range import visitor_states
 from stagecast.sources.tables import SCHEMAS
+from conftest import data_dir
 
 FIRST, LAST, LOOKBACK = dt.date(2025, 4, 1), dt.date(2025, 5, 30), 40
 
@@ -43,3 +47,24 @@ def test_a_visitor_has_one_row_for_all_days_that_see_the_same(spark):
         (day(10), day(35), "Chrome", 3.0, 4, "Apple", 9.0, True),
         (day(36), day(50), "Chrome", 2.0, 4, "Apple", 9.0, None),
     ]
+
+
+def test_a_cycle_over_two_days_decodes_each_table_once(spark, scratch_dir, monkeypatch):
+    decoded, typed_table = [], decode.typed_table
+
+    def counted(landing, table, *args, **kwargs):
+        decoded.append(table)
+        return typed_table(landing, table, *args, **kwargs)
+
+    base, folder, out = data_dir("sf0.001"), f"{scratch_dir}/tables", f"{scratch_dir}/out"
+    os.makedirs(folder)
+    for name in os.listdir(base):
+        if name != "report_pages.parquet":
+            os.symlink(f"{base}/{name}", f"{folder}/{name}")
+    pages = spark.read.parquet(f"{base}/report_pages.parquet")
+    later = pages.withColumns({"page_id": F.col("page_id") + 1_000_000, "day_of_data_capture": F.date_add("day_of_data_capture", 1)})
+    pages.unionByName(later).write.parquet(f"{folder}/report_pages.parquet")
+    monkeypatch.setattr(decode, "typed_table", counted)
+    daily.daily_cycle(spark, folder, out=out)
+    assert spark.read.parquet(f"{out}/prediction_stats").count() == 2
+    assert sorted(decoded) == sorted(decode.TYPED_NAMES)
